@@ -181,3 +181,113 @@ def future_dated_scrapes(spark: SparkSession, folder: str, run_date: str = "2024
     df = scrapes(spark, folder)
     next_day = F.date_add(F.lit(run_date).cast("date"), 1).cast("timestamp_ntz")
     return df.where(F.col("loaded_at") >= next_day).withColumn("blocked_until", N.snapshot_day("loaded_at"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names --------------
+
+# Gender list, collapsed gender, category and size group of every scrape.
+_GENDER_CTE = """
+g AS (
+  SELECT s.*,
+    CASE WHEN s.gender IS NULL THEN NULL
+         WHEN json_valid(s.gender) AND json_type(s.gender) = 'ARRAY'
+           THEN CAST(json_extract_string(s.gender, '$[*]') AS VARCHAR[])
+         ELSE [s.gender] END AS gender_arr
+  FROM shoe_scrapes s
+),
+n AS (
+  SELECT g.*,
+    CASE WHEN len(gender_arr) >= 2 THEN 'unisex'
+         WHEN len(gender_arr) = 1 THEN lower(gender_arr[1]) END AS gender_norm
+  FROM g
+),
+c AS (
+  SELECT n.*,
+    CASE WHEN starts_with(lower(age_group), 'older') THEN 'older-kids-shoes'
+         WHEN starts_with(lower(age_group), 'little') THEN 'little-kids-shoes'
+         WHEN contains(lower(age_group), 'baby') OR contains(lower(age_group), 'toddl') THEN 'baby-toddlers-shoes'
+         WHEN gender_norm = 'women' THEN 'women-shoes'
+         ELSE 'men-shoes' END AS category
+  FROM n
+),
+k AS (
+  SELECT c.*,
+    CASE WHEN gender_norm = 'women' THEN 'women'
+         WHEN category IN ('older-kids-shoes', 'little-kids-shoes', 'baby-toddlers-shoes') THEN 'kids'
+         ELSE 'men' END AS grp,
+    coalesce(gender_norm,
+      CASE WHEN category = 'women-shoes' THEN 'women'
+           WHEN category IN ('older-kids-shoes', 'little-kids-shoes', 'baby-toddlers-shoes') THEN 'kids'
+           ELSE 'unisex' END) AS gender_final
+  FROM c
+)"""
+
+BRAND_CASE_SQL = """CASE
+    WHEN contains(lower(url), '://www.nike.') THEN 'nike'
+    WHEN contains(lower(url), '://www.adidas.') THEN 'adidas'
+    WHEN contains(lower(url), '://atmos.ph/collections/new-balance/') THEN 'newbalance'
+    WHEN contains(lower(url), '://worldbalance.') THEN 'worldbalance'
+    WHEN contains(lower(url), '://www.asics.') THEN 'asics'
+    WHEN contains(lower(url), '://www.hoka.') THEN 'hoka'
+    ELSE replace(lower(brand), ' ', '') END"""
+
+RAW_ROWS_SQL = """
+SELECT id, title, subtitle, url, image, price_sale, price_original, gender, age_group, brand, extra, loaded_at
+FROM shoe_scrapes"""
+
+CLEANED_LISTINGS_SQL = """
+SELECT trim(id, ' ') AS id, title, subtitle, url, nullif(image, '') AS image, price_sale, price_original,
+       gender AS gender_raw, age_group, brand AS brand_raw, extra AS extra_raw, loaded_at
+FROM shoe_scrapes"""
+
+SCRAPE_DATE_PARTS_SQL = """
+SELECT loaded_at, strftime(loaded_at, '%Y%m%d') AS ymd,
+       CAST(year(loaded_at) AS INTEGER) AS year, CAST(month(loaded_at) AS INTEGER) AS month,
+       CAST(day(loaded_at) AS INTEGER) AS day,
+       CAST(year(loaded_at) * 10000 + month(loaded_at) * 100 + day(loaded_at) AS INTEGER) AS date_key
+FROM shoe_scrapes"""
+
+SNAPSHOT_KEYS_SQL = """
+SELECT trim(id, ' ') AS id, loaded_at, trim(id, ' ') || strftime(loaded_at, '%Y%m%d') AS dwid
+FROM shoe_scrapes"""
+
+RESOLVED_BRANDS_SQL = f"""
+SELECT url, brand, {BRAND_CASE_SQL} AS brand_norm
+FROM shoe_scrapes"""
+
+GENDER_LISTS_SQL = f"WITH {_GENDER_CTE} SELECT gender, gender_arr FROM g"
+COLLAPSED_GENDERS_SQL = f"WITH {_GENDER_CTE} SELECT gender, gender_norm FROM n"
+SHOE_CATEGORIES_SQL = f"WITH {_GENDER_CTE} SELECT age_group, gender, category FROM c"
+SIZE_GROUPS_SQL = f"WITH {_GENDER_CTE} SELECT age_group, gender, grp FROM k"
+FINAL_GENDERS_SQL = f"WITH {_GENDER_CTE} SELECT age_group, gender, gender_final FROM k"
+
+PRICED_SCRAPES_SQL = RAW_ROWS_SQL + "\nWHERE price_original <> 0"
+
+FUTURE_DATED_SCRAPES_SQL = RAW_ROWS_SQL.replace("loaded_at\nFROM", "loaded_at,\n  CAST(loaded_at AS DATE) AS blocked_until\nFROM") \
+    + "\nWHERE CAST(loaded_at AS DATE) > DATE '2024-04-01'"
+
+# Latest scrape per trimmed id and day, in the order of the streaming state's maximum.
+_LATEST_CTE = """
+ranked AS (
+  SELECT trim(id, ' ') AS id, CAST(loaded_at AS DATE) AS day, title, subtitle, url, image, price_sale,
+         price_original, gender, age_group, brand, extra, loaded_at,
+         row_number() OVER (PARTITION BY trim(id, ' '), CAST(loaded_at AS DATE)
+           ORDER BY loaded_at DESC NULLS LAST, (url IS NULL) DESC, url DESC NULLS LAST,
+                    title DESC NULLS LAST, subtitle DESC NULLS LAST, image DESC NULLS LAST,
+                    price_sale DESC NULLS LAST, price_original DESC NULLS LAST, gender DESC NULLS LAST,
+                    age_group DESC NULLS LAST, brand DESC NULLS LAST, extra DESC NULLS LAST) AS rn
+  FROM shoe_scrapes
+),
+latest AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)"""
+
+LATEST_SCRAPE_PER_DAY_SQL = f"WITH {_LATEST_CTE} SELECT * FROM latest"
+
+PRICED_PRODUCT_DAYS_SQL = f"""WITH {_LATEST_CTE}
+SELECT id, day, price_sale, price_original FROM latest WHERE price_original <> 0"""
+
+PRODUCT_DAY_ATTRIBUTES_SQL = f"""WITH {_LATEST_CTE},
+{_GENDER_CTE.replace("FROM shoe_scrapes s", "FROM latest s")}
+SELECT id || strftime(day, '%Y%m%d') AS dwid, id, CAST(year(day) AS INTEGER) AS year,
+       CAST(month(day) AS INTEGER) AS month, CAST(day(day) AS INTEGER) AS day, url,
+       nullif(image, '') AS image, {BRAND_CASE_SQL} AS brand, gender_final AS gender, category, grp
+FROM k"""

@@ -235,3 +235,152 @@ def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_full(staged(spark, folder), paths.staging, PARTITION_COLUMNS)
     sinks.write_full(facts(spark, folder), paths.fact, PARTITION_COLUMNS)
     return R.daily_run(spark, scrapes(spark, folder), chart(spark, folder), root, INTENDED)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names --------------
+
+_STAGING_COLS = ("dwid, year, month, day, id, title, subtitle, url, image, price_sale, price_original, "
+                 "gender, age_group, brand, extra")
+_FACT_COLS = ("brand, dwid, year, month, day, id, title, subtitle, url, image, price_sale, price_original, "
+              "gender, age_group, extra")
+
+
+def _asc(cols: str) -> str:
+    return ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in cols.split(","))
+
+
+_DATE_DESC = "year DESC NULLS FIRST, month DESC NULLS FIRST, day DESC NULLS FIRST"
+
+STAGING_ONE_PER_DWID_SQL = f"""
+SELECT {_STAGING_COLS} FROM staged_history
+QUALIFY row_number() OVER (PARTITION BY dwid ORDER BY {_DATE_DESC},
+  {_asc("id, title, subtitle, url, image, price_sale, price_original, gender, age_group, brand, extra")}) = 1"""
+
+LATEST_STATE_PER_BRAND_AND_ID_SQL = f"""
+SELECT {_STAGING_COLS} FROM staged_history
+QUALIFY row_number() OVER (PARTITION BY brand, id ORDER BY {_DATE_DESC},
+  {_asc("dwid, title, subtitle, url, image, price_sale, price_original, gender, age_group, extra")}) = 1"""
+
+_FACT_DEDUP_ORDER = _asc("brand, year, month, day, title, subtitle, url, image, price_sale, price_original, "
+                         "gender, age_group, extra")
+
+
+def _one_per_fact_key(table: str, where: str = "") -> str:
+    return f"""SELECT {_FACT_COLS} FROM {table} {where}
+QUALIFY row_number() OVER (PARTITION BY id, dwid ORDER BY {_FACT_DEDUP_ORDER}) = 1"""
+
+
+FACT_ONE_PER_KEY_SQL = _one_per_fact_key("fact_history")
+FACT_FROM_STAGING_SQL = _one_per_fact_key("staged_history")
+FACT_PROJECTION_SQL = f"SELECT {_FACT_COLS} FROM staged_history"
+STAGING_DAY_SLICE_SQL = f"SELECT {_STAGING_COLS} FROM staged_history WHERE year = 2024 AND month = 1 AND day = 31"
+FACT_REWRITTEN_SQL = f"SELECT {_FACT_COLS} FROM fact_history"
+
+STAGING_MARK_SQL = """
+SELECT CAST(coalesce(max(year * 10000 + month * 100 + day), 0) AS INTEGER) AS mark FROM staged_history"""
+
+
+def _fact_upsert(source: str) -> str:
+    """Full outer join of the fact with a source of one row per key; the source row wins."""
+    cols = [c.strip() for c in _FACT_COLS.split(",")]
+    pick = ", ".join(f"CASE WHEN s.__hit THEN s.{c} ELSE t.{c} END AS {c}" for c in cols)
+    return f"""WITH src AS ({source}),
+s AS (SELECT *, TRUE AS __hit FROM src)
+SELECT {pick}
+FROM fact_history t FULL OUTER JOIN s ON t.id = s.id AND t.dwid = s.dwid"""
+
+
+FACT_AFTER_DAY_BACKFILL_SQL = _fact_upsert(_one_per_fact_key("staged_history",
+                                                             "WHERE year = 2024 AND month = 2 AND day = 14"))
+FACT_AFTER_FULL_MERGE_SQL = _fact_upsert(_one_per_fact_key("staged_history"))
+FACT_AFTER_RECOVERY_SQL = _fact_upsert(_one_per_fact_key(
+    "staged_history",
+    "WHERE year * 10000 + month * 100 + day >= "
+    "(SELECT coalesce(max(year * 10000 + month * 100 + day), 0) FROM fact_history)"))
+
+NULL_COUNTS_SQL = """
+SELECT column_name, failures, failures = 0 AS passed FROM (
+  UNPIVOT (SELECT count_if(dwid IS NULL) AS dwid, count_if(year IS NULL) AS year,
+                  count_if(month IS NULL) AS month, count_if(day IS NULL) AS day, count_if(id IS NULL) AS id,
+                  count_if(title IS NULL) AS title, count_if(url IS NULL) AS url,
+                  count_if(price_sale IS NULL) AS price_sale, count_if(price_original IS NULL) AS price_original,
+                  count_if(gender IS NULL) AS gender
+           FROM staged_history)
+  ON COLUMNS(*) INTO NAME column_name VALUE failures)"""
+
+REPEATED_DWIDS_SQL = """
+SELECT dwid, count(*) AS n FROM staged_history WHERE dwid IS NOT NULL GROUP BY dwid HAVING count(*) > 1"""
+
+
+def _checks_sql(model: str, table: str, not_null: tuple[str, ...]) -> str:
+    parts = [f"""SELECT '{model}' AS model, 'dwid' AS column_name, 'unique' AS test,
+  (SELECT count(*) FROM (SELECT dwid FROM {table} WHERE dwid IS NOT NULL GROUP BY dwid HAVING count(*) > 1))
+  AS failures"""]
+    for c in not_null:
+        parts.append(f"SELECT '{model}', '{c}', 'not_null', (SELECT count_if({c} IS NULL) FROM {table})")
+    return "\nUNION ALL ".join(parts)
+
+
+QUALITY_REPORT_SQL = f"""
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (
+{_checks_sql("staging", "staged_history", Q.STAGING_NOT_NULL)}
+UNION ALL {_checks_sql("fact", "fact_history", Q.FACT_NOT_NULL)})"""
+
+_RESOLVED_CALLS = """
+resolved AS (
+  SELECT call_id, coalesce(export, FALSE) AS exported,
+    coalesce(TRY_CAST(coalesce(year, CAST(year(run_ts) AS VARCHAR)) AS INTEGER), 0) AS yn,
+    coalesce(TRY_CAST(coalesce(month, CAST(month(run_ts) AS VARCHAR)) AS INTEGER), 0) AS mn,
+    coalesce(TRY_CAST(coalesce(day, CAST(day(run_ts) AS VARCHAR)) AS INTEGER), 0) AS dn
+  FROM export_calls
+)"""
+
+RESOLVED_EXPORT_CALLS_SQL = f"""WITH {_RESOLVED_CALLS}
+SELECT call_id, exported,
+  CASE WHEN exported THEN lpad(CAST(yn AS VARCHAR), CAST(greatest(4, length(CAST(yn AS VARCHAR))) AS INTEGER), '0') END AS y,
+  CASE WHEN exported THEN lpad(CAST(mn AS VARCHAR), CAST(greatest(2, length(CAST(mn AS VARCHAR))) AS INTEGER), '0') END AS m,
+  CASE WHEN exported THEN lpad(CAST(dn AS VARCHAR), CAST(greatest(2, length(CAST(dn AS VARCHAR))) AS INTEGER), '0') END AS d
+FROM resolved"""
+
+EXPORTED_DAY_ROWS_SQL = f"SELECT {_FACT_COLS} FROM fact_history WHERE year = 2024 AND month = 2 AND day = 9"
+
+ROWS_PER_EXPORT_CALL_SQL = f"""WITH {_RESOLVED_CALLS}
+SELECT r.call_id, {", ".join("f." + c.strip() for c in _FACT_COLS.split(","))}
+FROM resolved r JOIN fact_history f ON f.year = r.yn AND f.month = r.mn AND f.day = r.dn
+WHERE r.exported"""
+
+# The latest scrape per product-day and its date parts, for the mark and new-day queries.
+_LATEST_DAYS = """
+latest AS (
+  SELECT trim(id, ' ') AS id, CAST(loaded_at AS DATE) AS d, price_original,
+         row_number() OVER (PARTITION BY trim(id, ' '), CAST(loaded_at AS DATE)
+           ORDER BY loaded_at DESC NULLS LAST, (url IS NULL) DESC, url DESC NULLS LAST,
+                    title DESC NULLS LAST, subtitle DESC NULLS LAST, image DESC NULLS LAST,
+                    price_sale DESC NULLS LAST, price_original DESC NULLS LAST, gender DESC NULLS LAST,
+                    age_group DESC NULLS LAST, brand DESC NULLS LAST, extra DESC NULLS LAST) AS rn
+  FROM shoe_scrapes
+),
+priced AS (
+  SELECT id, d, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS k FROM latest WHERE rn = 1 AND price_original <> 0
+),
+mark AS (SELECT coalesce(max(year * 10000 + month * 100 + day), 0) AS m FROM staged_history)"""
+
+MARK_AFTER_FULL_BUILD_SQL = f"""WITH {_LATEST_DAYS}
+SELECT CAST(coalesce(max(k), 0) AS INTEGER) AS mark FROM priced"""
+
+NEW_PRODUCT_DAY_KEYS_SQL = f"""WITH {_LATEST_DAYS}
+SELECT id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       id || strftime(d, '%Y%m%d') AS dwid
+FROM priced WHERE k > (SELECT m FROM mark)"""
+
+LATE_PRODUCT_DAYS_SQL = f"""WITH {_LATEST_DAYS}
+SELECT p.id, p.d AS day,
+  (SELECT count(*) FROM shoe_scrapes s WHERE trim(s.id, ' ') = p.id AND CAST(s.loaded_at AS DATE) = p.d) AS scrapes
+FROM priced p
+WHERE p.id IS NOT NULL AND p.k <= (SELECT m FROM mark)
+  AND NOT EXISTS (SELECT 1 FROM staged_history h WHERE h.dwid = p.id || strftime(p.d, '%Y%m%d'))"""
+
+NEW_DAY_SCRAPES_SQL = """
+SELECT * FROM shoe_scrapes
+WHERE CAST(strftime(loaded_at, '%Y%m%d') AS INTEGER)
+      > (SELECT coalesce(max(year * 10000 + month * 100 + day), 0) FROM staged_history)"""
