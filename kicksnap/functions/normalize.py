@@ -61,7 +61,9 @@ def resolve_brand(url="url", brand_raw="brand", rules: Rules = INTENDED) -> Colu
 def parse_gender(gender_raw="gender") -> Column:
     """A strict JSON array gives its elements as text; any other non-NULL text a one-element list."""
     g = _c(gender_raw)
-    as_array = F.try_variant_get(F.try_parse_json(g), "$", "array<string>")
+    # Only text that can be a JSON array is parsed; plain words skip the parser entirely.
+    maybe_array = F.when(g.rlike(r"^\s*\["), F.try_parse_json(g))
+    as_array = F.try_variant_get(maybe_array, "$", "array<string>")
     return F.coalesce(as_array, F.when(g.isNotNull(), F.array(g)))
 
 

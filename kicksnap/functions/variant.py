@@ -13,7 +13,9 @@ def _c(col) -> Column:
 
 def parse_extra(extra_raw="extra") -> Column:
     """Strict JSON as a variant; NULL, empty or malformed text becomes the empty object."""
-    return F.coalesce(F.try_parse_json(_c(extra_raw)), F.parse_json(F.lit("{}")))
+    x = _c(extra_raw)
+    # Empty text is common and never JSON; skip the parser for it.
+    return F.coalesce(F.when(x != "", F.try_parse_json(x)), F.parse_json(F.lit("{}")))
 
 
 def json_kind(v) -> Column:

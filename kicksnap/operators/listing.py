@@ -51,9 +51,9 @@ def project_fact(df: DataFrame) -> DataFrame:
 def with_attributes(latest: DataFrame) -> DataFrame:
     """Per latest scrape (output of ``latest_per_day``): snapshot key, date parts, cleaned image,
     resolved brand, parsed gender, category, size group, final gender and parsed extra."""
-    gender_norm = N.collapse_gender(N.parse_gender("gender"))
     return (
         latest
+        .withColumn("gender_arr", N.parse_gender("gender"))
         .withColumns({
             "dwid": N.snapshot_key("id", F.date_format("day", "yyyyMMdd")),
             "year": F.year("day"),
@@ -61,7 +61,7 @@ def with_attributes(latest: DataFrame) -> DataFrame:
             "day_of_month": F.dayofmonth("day"),
             "image": N.empty_to_null("image"),
             "brand_norm": N.resolve_brand("url", "brand"),
-            "gender_norm": gender_norm,
+            "gender_norm": N.collapse_gender("gender_arr"),
             "extra_v": parse_extra("extra"),
         })
         .withColumn("category", N.shoe_category("age_group", "gender_norm"))

@@ -52,16 +52,17 @@ def parse_gender(spark: SparkSession, folder: str) -> DataFrame:
     return scrapes(spark, folder).select("gender", N.parse_gender("gender").alias("gender_arr"))
 
 
-def _gender_norm() -> F.Column:
-    return N.collapse_gender(N.parse_gender("gender"))
+def _with_gender(df: DataFrame) -> DataFrame:
+    return df.withColumn("gender_arr", N.parse_gender("gender")).withColumn(
+        "gender_norm", N.collapse_gender("gender_arr"))
 
 
 def collapse_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return scrapes(spark, folder).select("gender", _gender_norm().alias("gender_norm"))
+    return _with_gender(scrapes(spark, folder)).select("gender", "gender_norm")
 
 
 def _categorised(spark: SparkSession, folder: str) -> DataFrame:
-    df = scrapes(spark, folder).withColumn("gender_norm", _gender_norm())
+    df = _with_gender(scrapes(spark, folder))
     return df.withColumn("category", N.shoe_category("age_group", "gender_norm"))
 
 
@@ -96,10 +97,9 @@ def size_source(spark: SparkSession, folder: str) -> DataFrame:
 def scrape_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per size entry of every scrape: id, loaded_at, pos, entry (variant), label,
     brand (resolved) and grp (size group) of the scrape."""
-    df = scrapes(spark, folder).withColumns({
+    df = _with_gender(scrapes(spark, folder)).withColumns({
         "v": V.parse_extra("extra"),
         "brand_norm": N.resolve_brand("url", "brand"),
-        "gender_norm": _gender_norm(),
     })
     df = df.withColumn("grp", N.size_group("gender_norm", N.shoe_category("age_group", "gender_norm")))
     exploded = df.select("id", "loaded_at", F.col("brand_norm").alias("brand"), "grp",
