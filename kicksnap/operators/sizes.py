@@ -95,6 +95,9 @@ def attach_sizes_inline(products: DataFrame, chart: DataFrame, rules: Rules = IN
     """Add ``sizes`` by converting each product row's entries against its group's chart in place."""
     with_chart = with_group_chart(products, chart)
     sizes = S.listing_sizes(size_entries("extra_v"), F.col("brand_norm"), F.col("chart"), rules)
+    # Sizes are attached by (dwid, id); a row missing either key never receives any.
+    unkeyed = F.col("dwid").isNull() | F.col("id").isNull()
+    sizes = F.when(unkeyed, F.array().cast("array<string>")).otherwise(sizes)
     return with_chart.withColumn("sizes", sizes).drop("chart")
 
 

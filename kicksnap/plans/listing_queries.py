@@ -291,3 +291,122 @@ SELECT id || strftime(day, '%Y%m%d') AS dwid, id, CAST(year(day) AS INTEGER) AS
        CAST(month(day) AS INTEGER) AS month, CAST(day(day) AS INTEGER) AS day, url,
        nullif(image, '') AS image, {BRAND_CASE_SQL} AS brand, gender_final AS gender, category, grp
 FROM k"""
+
+# Size entries of every scrape: container, entries with 0-based position, label, brand and group.
+_ENTRIES_CTE = r"""
+p AS (
+  SELECT s.*, CASE WHEN json_valid(extra) THEN CAST(extra AS JSON) ELSE CAST('{}' AS JSON) END AS v
+  FROM shoe_scrapes s
+),
+q AS (
+  SELECT p.*,
+    CASE WHEN json_type(v) = 'OBJECT' THEN json_extract(v, '$.sizes') END AS c_sizes,
+    CASE WHEN json_type(v) = 'OBJECT' THEN json_extract(v, '$.variants') END AS c_variants,
+    CASE WHEN json_type(v) = 'OBJECT' AND json_type(json_extract(v, '$.extra')) = 'VARCHAR'
+              AND json_valid(json_extract_string(v, '$.extra'))
+              AND json_type(CAST(json_extract_string(v, '$.extra') AS JSON)) = 'OBJECT'
+         THEN json_extract(CAST(json_extract_string(v, '$.extra') AS JSON), '$.sizes') END AS c_nested
+  FROM p
+),
+r AS (
+  SELECT q.*,
+    CASE WHEN c_sizes IS NOT NULL THEN 'sizes' WHEN c_variants IS NOT NULL THEN 'variants'
+         WHEN c_nested IS NOT NULL THEN 'nested' ELSE 'none' END AS source,
+    CASE WHEN json_type(coalesce(c_sizes, c_variants, c_nested)) = 'ARRAY'
+           THEN json_extract(coalesce(c_sizes, c_variants, c_nested), '$[*]')
+         WHEN json_type(coalesce(c_sizes, c_variants, c_nested)) = 'OBJECT'
+           THEN json_extract(coalesce(c_sizes, c_variants, c_nested), '$.*')
+         ELSE CAST([] AS JSON[]) END AS entries
+  FROM q
+),
+x AS (
+  SELECT id, loaded_at, url, brand AS brand_raw, gender, age_group,
+         unnest(entries) AS entry, generate_subscripts(entries, 1) - 1 AS pos
+  FROM r
+),
+y AS (
+  SELECT x.*,
+    coalesce(nullif(json_extract_string(entry, '$.label'), ''), nullif(json_extract_string(entry, '$.size'), ''),
+             nullif(json_extract_string(entry, '$'), '')) AS label
+  FROM x
+)"""
+
+_JSON_KIND = """CASE json_type({0}) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END"""
+
+PARSED_EXTRA_SQL = f"""WITH {_ENTRIES_CTE}
+SELECT extra, coalesce(json_valid(extra), FALSE) AS parsed, {_JSON_KIND.format("v")} AS kind,
+       CASE WHEN json_type(v) = 'OBJECT' THEN list_sort(json_keys(v)) ELSE CAST([] AS VARCHAR[]) END AS keys
+FROM r"""
+
+SIZE_CONTAINERS_SQL = f"""WITH {_ENTRIES_CTE}
+SELECT extra, source, CAST(len(entries) AS INTEGER) AS n_entries FROM r"""
+
+SIZE_ENTRIES_SQL = f"""WITH {_ENTRIES_CTE}
+SELECT id, loaded_at, CAST(pos AS INTEGER) AS pos, {_JSON_KIND.format("entry")} AS entry_kind FROM y"""
+
+SIZE_LABELS_SQL = f"""WITH {_ENTRIES_CTE}
+SELECT id, loaded_at, CAST(pos AS INTEGER) AS pos, label FROM y"""
+
+# Kids token, unit flags, number and system of (label, brand) pairs.
+_ANALYSIS_CTE = r"""
+a AS (
+  SELECT pairs.*,
+    nullif(regexp_extract(upper(trim(label, ' ')), '([0-9]+(\.[0-9])?)\s*[YC]([^\p{L}\p{Nd}_]|$)', 1), '') AS kids_num,
+    contains(upper(label), 'US') AS has_us,
+    contains(upper(label), 'UK') AS has_uk,
+    contains(upper(label), 'EU') AS has_eu,
+    contains(upper(label), 'CM') OR contains(upper(label), 'MONDO') OR contains(upper(label), 'JP') AS has_cm,
+    TRY_CAST(nullif(regexp_extract(label, '([0-9]+(\.[0-9])?)', 1), '') AS DECIMAL(38,1)) AS num
+  FROM pairs
+),
+sy AS (
+  SELECT a.*,
+    CASE WHEN kids_num IS NOT NULL THEN 'US' WHEN has_us THEN 'US' WHEN has_uk THEN 'UK'
+         WHEN has_eu THEN 'EU' WHEN has_cm THEN 'CM'
+         WHEN num IS NOT NULL AND brand IN ('asics', 'hoka') THEN 'UK'
+         WHEN num BETWEEN 31 AND 52 THEN 'EU'
+         WHEN num IS NOT NULL THEN 'NUM' END AS system
+  FROM a
+)"""
+
+
+# Size group of the scrape an entry came from (gender first, then the kids' age groups).
+ENTRY_GROUP_SQL = """CASE
+    WHEN (CASE WHEN gender IS NULL THEN NULL
+               WHEN json_valid(gender) AND json_type(gender) = 'ARRAY'
+                 THEN (CASE WHEN json_array_length(gender) >= 2 THEN 'unisex'
+                            WHEN json_array_length(gender) = 1 THEN lower(json_extract_string(gender, '$[0]')) END)
+               ELSE lower(gender) END) = 'women' THEN 'women'
+    WHEN starts_with(lower(age_group), 'older') OR starts_with(lower(age_group), 'little')
+         OR contains(lower(age_group), 'baby') OR contains(lower(age_group), 'toddl') THEN 'kids'
+    ELSE 'men' END"""
+
+
+def _entries_with(select_pairs: str) -> str:
+    """Entries (z: with brand and grp), the chosen distinct rows (pairs) and their analysis (a, sy)."""
+    brand = BRAND_CASE_SQL.replace("brand)", "brand_raw)")
+    return f"""WITH {_ENTRIES_CTE},
+z AS (SELECT y.*, {brand} AS brand, {ENTRY_GROUP_SQL} AS grp FROM y),
+pairs AS ({select_pairs}),
+{_ANALYSIS_CTE}"""
+
+
+_LABELS = "SELECT DISTINCT label, NULL AS brand FROM z WHERE label IS NOT NULL"
+_PAIRS = "SELECT DISTINCT label, brand FROM z"
+
+KIDS_TOKENS_SQL = _entries_with(_LABELS) + "\nSELECT label, kids_num FROM a"
+UNIT_FLAGS_SQL = _entries_with(_LABELS) + "\nSELECT label, has_us, has_uk, has_eu, has_cm FROM a"
+SIZE_NUMBERS_SQL = _entries_with(_LABELS) + "\nSELECT label, num FROM a"
+SIZE_SYSTEMS_SQL = _entries_with(_PAIRS) + "\nSELECT label, brand, system FROM sy"
+SIZE_OPERANDS_SQL = _entries_with(_PAIRS) + """
+SELECT label, brand,
+  CASE WHEN system = 'US' AND kids_num IS NULL THEN num END AS us_adult_num,
+  CASE WHEN system = 'UK' THEN num END AS uk_num,
+  CASE WHEN system = 'EU' THEN num END AS eu_num,
+  CASE WHEN system = 'CM' THEN num END AS cm_num
+FROM sy"""
+US_LABEL_SIZES_SQL = _entries_with(_LABELS) + r"""
+SELECT label, regexp_replace(CAST(CASE WHEN kids_num IS NULL THEN num ELSE CAST(kids_num AS DECIMAL(38,1)) END
+                                  AS VARCHAR), '\.0$', '') AS us_size
+FROM a WHERE kids_num IS NOT NULL OR has_us"""

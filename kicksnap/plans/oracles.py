@@ -4,6 +4,7 @@ the tables registered as views under their own names.  Tests compare each query
 from __future__ import annotations
 
 from kicksnap.plans import listing_queries as LQ
+from kicksnap.plans import size_queries as SQ
 from kicksnap.plans import table_queries as TQ
 
 
@@ -25,6 +26,23 @@ def reference_sql() -> dict[str, str]:
         "latest_per_day": LQ.LATEST_SCRAPE_PER_DAY_SQL,
         "priced_product_days": LQ.PRICED_PRODUCT_DAYS_SQL,
         "product_day_attributes": LQ.PRODUCT_DAY_ATTRIBUTES_SQL,
+        "parse_extra": LQ.PARSED_EXTRA_SQL,
+        "size_source": LQ.SIZE_CONTAINERS_SQL,
+        "explode_sizes": LQ.SIZE_ENTRIES_SQL,
+        "size_label": LQ.SIZE_LABELS_SQL,
+        "kids_token": LQ.KIDS_TOKENS_SQL,
+        "unit_flags": LQ.UNIT_FLAGS_SQL,
+        "size_number": LQ.SIZE_NUMBERS_SQL,
+        "size_system": LQ.SIZE_SYSTEMS_SQL,
+        "size_operands": LQ.SIZE_OPERANDS_SQL,
+        "format_us_size": LQ.US_LABEL_SIZES_SQL,
+        "load_size_chart": SQ.CHART_SQL,
+        "preferred_chart_rows": SQ.PREFERRED_CHART_ROWS_SQL,
+        "convert_exact": SQ.EXACT_CHART_MATCHES_SQL,
+        "convert_tolerance": SQ.CENTIMETRE_BAND_MATCHES_SQL,
+        "convert_bare_number": SQ.BARE_NUMBER_MATCHES_SQL,
+        "convert_size_labels": SQ.CONVERTED_SIZE_LABELS_SQL,
+        "unconverted_sizes": SQ.UNCONVERTED_SIZE_LABELS_SQL,
         "dedup_staging": TQ.STAGING_ONE_PER_DWID_SQL,
         "latest_product_state": TQ.LATEST_STATE_PER_BRAND_AND_ID_SQL,
         "dedup_fact": TQ.FACT_ONE_PER_KEY_SQL,

@@ -106,3 +106,101 @@ def rules_diff(spark: SparkSession, folder: str) -> DataFrame:
     return differ.select("dwid", "id", F.col("brand_norm").alias("brand"), "grp",
                          F.array_join("intended", ",").alias("sizes_intended"),
                          F.array_join("as_written", ",").alias("sizes_as_written"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names --------------
+
+CHART_SQL = "SELECT lower(grp) AS grp, us, uk, eu, mondo_cm AS cm FROM size_chart"
+
+_PREFERRED_CTE = f"""
+chart AS ({CHART_SQL}),
+preferred AS (
+  SELECT * FROM chart
+  QUALIFY row_number() OVER (PARTITION BY grp, uk, eu, cm
+    ORDER BY coalesce(upper(us) LIKE '%Y' OR upper(us) LIKE '%C', FALSE) ASC, us ASC NULLS LAST) = 1
+)"""
+
+PREFERRED_CHART_ROWS_SQL = f"WITH {_PREFERRED_CTE} SELECT grp, us, uk, eu, cm FROM preferred"
+
+
+def _dec(x: str) -> str:
+    return f"CAST({x} AS DECIMAL(18,6))"
+
+
+_RENDER_US = r"regexp_replace(CAST(TRY_CAST(nullif(regexp_extract({0}, '([0-9]+(\.[0-9])?)', 1), '') " \
+             r"AS DECIMAL(38,1)) AS VARCHAR), '\.0$', '')"
+
+
+def _conversion_sql() -> str:
+    """Distinct (label, brand, grp) of all entries, their operands and chart matches (``matches``).
+
+    UK, EU and CM compare their operand; a bare number keeps the matches of the first of EU, UK
+    and CM that matches any row of the group."""
+    from kicksnap.plans.listing_queries import _entries_with
+
+    return _entries_with("SELECT DISTINCT label, brand, grp FROM z") + f""",
+{_PREFERRED_CTE},
+ops AS (
+  SELECT sy.*,
+    CASE WHEN system = 'UK' THEN num END AS uk_num,
+    CASE WHEN system = 'EU' THEN num END AS eu_num,
+    CASE WHEN system = 'CM' THEN num END AS cm_num
+  FROM sy
+),
+pairs_chart AS (
+  SELECT o.label, o.brand, o.grp, o.system, c.us,
+    {_dec("c.uk")} = {_dec("o.uk_num")} AS uk_hit,
+    {_dec("c.eu")} = {_dec("o.eu_num")} AS eu_hit,
+    abs({_dec("c.cm")} - {_dec("o.cm_num")}) <= 0.1 AS cm_hit,
+    {_dec("c.eu")} = {_dec("o.num")} AS num_eu,
+    {_dec("c.uk")} = {_dec("o.num")} AS num_uk,
+    abs({_dec("c.cm")} - {_dec("o.num")}) <= 0.1 AS num_cm
+  FROM ops o JOIN preferred c ON c.grp = o.grp
+),
+bare_best AS (
+  SELECT label, brand, grp,
+    CASE WHEN bool_or(num_eu) THEN 1 WHEN bool_or(num_uk) THEN 2 WHEN bool_or(num_cm) THEN 3 END AS best
+  FROM pairs_chart WHERE system = 'NUM' GROUP BY label, brand, grp
+),
+matches AS (
+  SELECT label, brand, grp, us, system AS matched_as FROM pairs_chart
+  WHERE (system = 'UK' AND uk_hit) OR (system = 'EU' AND eu_hit) OR (system = 'CM' AND cm_hit)
+  UNION ALL
+  SELECT p.label, p.brand, p.grp, p.us, CASE b.best WHEN 1 THEN 'EU' WHEN 2 THEN 'UK' ELSE 'CM' END
+  FROM pairs_chart p JOIN bare_best b
+    ON b.label IS NOT DISTINCT FROM p.label AND b.brand IS NOT DISTINCT FROM p.brand AND b.grp = p.grp
+  WHERE p.system = 'NUM' AND ((b.best = 1 AND p.num_eu) OR (b.best = 2 AND p.num_uk) OR (b.best = 3 AND p.num_cm))
+)"""
+
+
+def _matched(systems: str, with_tag: bool) -> str:
+    tag = ", m.matched_as" if with_tag else ""
+    return _conversion_sql() + f"""
+SELECT o.label, o.brand, o.grp, m.us AS us_from_map{tag}
+FROM ops o LEFT JOIN matches m
+  ON m.label IS NOT DISTINCT FROM o.label AND m.brand IS NOT DISTINCT FROM o.brand AND m.grp = o.grp
+WHERE o.system IN ({systems})"""
+
+
+EXACT_CHART_MATCHES_SQL = _matched("'UK', 'EU'", False)
+CENTIMETRE_BAND_MATCHES_SQL = _matched("'CM'", False)
+BARE_NUMBER_MATCHES_SQL = _matched("'NUM'", True)
+
+_US_OF_LABEL = r"regexp_replace(CAST(CASE WHEN o.kids_num IS NULL THEN o.num " \
+               r"ELSE CAST(o.kids_num AS DECIMAL(38,1)) END AS VARCHAR), '\.0$', '')"
+
+_CONVERTED = f"""SELECT o.label, o.brand, o.grp,
+  CASE WHEN o.system = 'US' THEN {_US_OF_LABEL} ELSE {_RENDER_US.format("m.us")} END AS us_size
+FROM ops o LEFT JOIN matches m
+  ON o.system <> 'US' AND m.label IS NOT DISTINCT FROM o.label AND m.brand IS NOT DISTINCT FROM o.brand
+     AND m.grp = o.grp"""
+
+CONVERTED_SIZE_LABELS_SQL = _conversion_sql() + "\n" + _CONVERTED
+
+UNCONVERTED_SIZE_LABELS_SQL = _conversion_sql() + f""",
+conv AS ({_CONVERTED}),
+dead AS (SELECT label, brand, grp FROM conv GROUP BY label, brand, grp HAVING count(us_size) = 0),
+counted AS (SELECT label, brand, grp, count(*) AS entries FROM z GROUP BY label, brand, grp)
+SELECT d.label, d.brand, d.grp, c.entries
+FROM dead d JOIN counted c
+  ON c.label IS NOT DISTINCT FROM d.label AND c.brand IS NOT DISTINCT FROM d.brand AND c.grp = d.grp"""

@@ -83,3 +83,21 @@ def test_label_parts(spark):
 def test_sizes_sorted_numerically(spark):
     df = spark.createDataFrame([(["10", "9.5", "9", "10", "12"],)], "a array<string>")
     assert df.select(S.sort_sizes("a")).first()[0] == ["9", "9.5", "10", "12"]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("rules", [INTENDED, AS_WRITTEN], ids=lambda r: r.name)
+def test_inline_and_exploded_plans_agree(spark, request, which, rules):
+    from kicksnap.operators.listing import filter_priced
+    from kicksnap.operators.sizes import attach_sizes_exploded, attach_sizes_inline
+    from kicksnap.plans.listing_queries import scrapes
+    from kicksnap.plans.size_queries import chart as load_chart
+    from kicksnap.plans.staging import product_days
+
+    folder = request.getfixturevalue(which)
+    days = filter_priced(product_days(scrapes(spark, folder)))
+    ch = load_chart(spark, folder)
+    inline = attach_sizes_inline(days, ch, rules).select("dwid", "id", "sizes")
+    exploded = attach_sizes_exploded(days, ch, rules).select("dwid", "id", "sizes")
+    key = lambda r: (r["dwid"] or "", r["id"] or "", r["sizes"])
+    assert sorted(inline.collect(), key=key) == sorted(exploded.collect(), key=key)
