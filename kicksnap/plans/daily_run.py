@@ -76,15 +76,29 @@ def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None
     return daily_fact(staging)
 
 
+def dwid_days(source: DataFrame) -> DataFrame:
+    """(year, month, day) named by the date at the end of each snapshot key."""
+    d = F.try_to_date(F.substring("dwid", -8, 8), "yyyyMMdd")
+    return source.where(F.col("dwid").isNotNull()).select(
+        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")).where("year IS NOT NULL")
+
+
+def undated_partitions(existing: DataFrame) -> DataFrame:
+    """Stored partitions with a NULL date part (read from partition values only)."""
+    null_part = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull()
+    return existing.where(null_part).select("year", "month", "day").distinct()
+
+
 def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> None:
-    """Upsert fact rows on (id, dwid), rewriting only the day partitions the source touches.
+    """Upsert fact rows on (id, dwid), rewriting only the day partitions the merge can touch.
 
-    A stored row of another day is replaced only if its key reappears; its day is then touched
-    too, so the touched set is the source's days plus the days of matched stored rows."""
+    A stored row matched by a source key has the same dwid, and a stored row sits in the day its
+    dwid names (both come from one scrape day) or in a partition with a NULL date part.  So the
+    touched set is the source's days, the days its dwids name and the undated partitions; none of
+    it needs a pass over the rest of the fact."""
     existing = read_fact(spark, fact_path)
-    keys = source.select("id", "dwid")
-    matched_days = touched_days(existing.join(keys, ["id", "dwid"], "left_semi"))
-    days = touched_days(source).unionByName(matched_days).distinct()
+    days = (touched_days(source).unionByName(dwid_days(source)).unionByName(undated_partitions(existing))
+            .distinct())
     merged = merge_upsert(rows_of_days(existing, days), source, ["id", "dwid"], check=False)
     stage_then_commit(spark, merged, fact_path, touched_only=True)
 

@@ -17,8 +17,10 @@ from kicksnap.session import new_work_dir
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
     if partition_by:
-        # One sorted run per partition value inside each task: one open file at a time per task.
-        df = df.sortWithinPartitions(*partition_by)
+        # Rebalance on the partition columns: AQE splits a large day into several advisory-sized
+        # tasks and packs small days together, so each day gets a few well-sized files instead of
+        # one small file per upstream task.
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
         return df.write.partitionBy(*partition_by)
     return df.write
 
