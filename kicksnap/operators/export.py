@@ -62,6 +62,34 @@ def log_skipped(resolved_rows) -> None:
             log.info("export call %s skipped: export flag not set", r["call_id"])
 
 
-def today_parts(now: dt.datetime | None = None) -> tuple[int, int, int]:
-    now = now or dt.datetime.now(dt.timezone.utc)
-    return now.year, now.month, now.day
+def resolve_parts(run_ts: dt.datetime, year=None, month=None, day=None) -> tuple[str, str, str]:
+    """Padded (y, m, d) of one export call: each missing part taken separately from the run start,
+    text that is not an integer read as 0."""
+
+    def number(given, default: int) -> int:
+        if given is None:
+            return default
+        try:
+            return int(str(given).strip())
+        except ValueError:
+            return 0
+
+    def pad(n: int, width: int) -> str:
+        return ("-" if n < 0 else "") + str(abs(n)).zfill(width)
+
+    return (pad(number(year, run_ts.year), 4), pad(number(month, run_ts.month), 2),
+            pad(number(day, run_ts.day), 2))
+
+
+def export_day(fact: DataFrame, dest: str, run_ts: dt.datetime | None = None, export: bool = False,
+               year=None, month=None, day=None, fmt: str = "parquet") -> str | None:
+    """Write one day of the fact into ``dest/YYYY/MM/DD`` when ``export`` is set; otherwise log and
+    do nothing.  Returns the folder written, or None."""
+    from kicksnap.sources.sinks import write_day_export
+
+    if not export:
+        log.info("export skipped: export flag not set")
+        return None
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    y, m, d = resolve_parts(run_ts, year, month, day)
+    return write_day_export(day_rows(fact, y, m, d), dest, y, m, d, fmt)

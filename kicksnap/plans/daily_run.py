@@ -20,7 +20,7 @@ from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import stage_listings
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.schemas import PARTITION_COLUMNS
-from kicksnap.sources.sinks import stage_then_commit, write_full
+from kicksnap.sources.sinks import materialize, stage_then_commit, write_full, write_touched_partitions
 from kicksnap.sources.tables import read_fact, read_staging
 
 STAGING_TABLE = "stg_product_shoes"
@@ -57,11 +57,13 @@ def stage_new_days(spark: SparkSession, raw: DataFrame, chart: DataFrame, stagin
     mark = mark_value(existing)
     batch = stage_listings(raw, chart, rules, mark=mark)
     if rules.staging_key_is_dwid:
-        days = touched_days(batch)
-        merged = merge_upsert(rows_of_days(existing, days), batch, ["dwid"])
-        stage_then_commit(spark, merged, staging_path, touched_only=True)
+        # Every batch day lies after the mark, and the mark is the latest fully dated stored day,
+        # so no stored row shares a day (and hence a dwid) with the batch: the upsert on dwid is
+        # an insert of new day partitions, written without reading the table.
+        write_touched_partitions(batch, staging_path)
     else:
-        merged = merge_upsert(existing, latest_product_state(batch), ["brand", "id"])
+        batch = materialize(spark, latest_product_state(batch), "staging-batch")
+        merged = merge_upsert(existing, batch, ["brand", "id"])
         stage_then_commit(spark, merged, staging_path, touched_only=False)
     return batch
 
@@ -97,6 +99,7 @@ def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> N
     touched set is the source's days, the days its dwids name and the undated partitions; none of
     it needs a pass over the rest of the fact."""
     existing = read_fact(spark, fact_path)
+    source = materialize(spark, source, "fact-source")
     days = (touched_days(source).unionByName(dwid_days(source)).unionByName(undated_partitions(existing))
             .distinct())
     merged = merge_upsert(rows_of_days(existing, days), source, ["id", "dwid"], check=False)

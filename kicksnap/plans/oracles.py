@@ -4,6 +4,7 @@ the tables registered as views under their own names.  Tests compare each query
 from __future__ import annotations
 
 from kicksnap.plans import listing_queries as LQ
+from kicksnap.plans import price_queries as PQ
 from kicksnap.plans import size_queries as SQ
 from kicksnap.plans import table_queries as TQ
 
@@ -43,6 +44,7 @@ def reference_sql() -> dict[str, str]:
         "convert_bare_number": SQ.BARE_NUMBER_MATCHES_SQL,
         "convert_size_labels": SQ.CONVERTED_SIZE_LABELS_SQL,
         "unconverted_sizes": SQ.UNCONVERTED_SIZE_LABELS_SQL,
+        "price_history": PQ.PRICE_HISTORY_SQL,
         "dedup_staging": TQ.STAGING_ONE_PER_DWID_SQL,
         "latest_product_state": TQ.LATEST_STATE_PER_BRAND_AND_ID_SQL,
         "dedup_fact": TQ.FACT_ONE_PER_KEY_SQL,

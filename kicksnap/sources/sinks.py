@@ -50,6 +50,16 @@ def stage_then_commit(spark: SparkSession, df: DataFrame, target: str, *, touche
         write_full(staged, target, partition_by)
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and read it back, cutting its lineage.
+
+    Used for a result that several later steps read (for example a batch that decides both the
+    touched days and the merge), so it is computed once and survives lost executors."""
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def day_folder(dest: str, y: str, m: str, d: str) -> str:
     return f"{dest.rstrip('/')}/{y}/{m}/{d}"
 

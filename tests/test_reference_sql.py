@@ -2,11 +2,11 @@
 
 import pytest
 
-from kicksnap.plans import listing_queries, size_queries, table_queries
+from kicksnap.plans import listing_queries, price_queries, size_queries, table_queries
 from kicksnap.plans.oracles import reference_sql
 from tests.compare import assert_same
 
-MODULES = (listing_queries, size_queries, table_queries)
+MODULES = (listing_queries, size_queries, table_queries, price_queries)
 
 
 def query_function(name):
