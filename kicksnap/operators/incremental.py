@@ -9,6 +9,7 @@ the key; the batch must hold at most one row per key that exists in the target.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +78,29 @@ def touched_days(batch: DataFrame) -> DataFrame:
     return batch.select("year", "month", "day").distinct()
 
 
+# Most distinct days turned into a literal partition filter; days are bounded by the calendar,
+# so this only guards against a malformed batch.
+MAX_LITERAL_DAYS = 10_000
+
+
+def _day_predicate(y, m, d) -> F.Column:
+    def eq(name, v):
+        return F.col(name).isNull() if v is None else F.col(name) == F.lit(v)
+
+    return eq("year", y) & eq("month", m) & eq("day", d)
+
+
 def rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows of ``table`` in the given days (NULL parts match NULL parts)."""
-    cond = (table["year"].eqNullSafe(days["year"]) & table["month"].eqNullSafe(days["month"])
-            & table["day"].eqNullSafe(days["day"]))
-    return table.join(F.broadcast(days), cond, "left_semi")
+    """Rows of ``table`` in the given days (NULL parts match NULL parts).
+
+    The days are collected (one small job) and become a literal filter on the partition
+    columns, so only those day folders are listed and read."""
+    found = days.distinct().limit(MAX_LITERAL_DAYS + 1).collect()
+    if len(found) > MAX_LITERAL_DAYS:
+        cond = (table["year"].eqNullSafe(days["year"]) & table["month"].eqNullSafe(days["month"])
+                & table["day"].eqNullSafe(days["day"]))
+        return table.join(F.broadcast(days), cond, "left_semi")
+    if not found:
+        return table.limit(0)
+    pred = reduce(lambda a, b: a | b, [_day_predicate(r["year"], r["month"], r["day"]) for r in found])
+    return table.where(pred)

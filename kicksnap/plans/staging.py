@@ -18,7 +18,6 @@ from kicksnap.operators.dedup import date_rank_desc, keep_first, latest_per_day
 from kicksnap.operators.listing import filter_priced, with_attributes
 from kicksnap.operators.sizes import add_sizes
 from kicksnap.rules import INTENDED, Rules
-from kicksnap.schemas import STAGING_COLUMNS
 
 
 def mark_to_start(mark: int) -> dt.datetime | None:

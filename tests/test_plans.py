@@ -42,3 +42,18 @@ def test_day_export_prunes_partitions(spark, sf01):
 def test_null_checks_scan_once(spark, sf01):
     text = plan(check_not_null(staged(spark, sf01), ["dwid", "id", "title"]))
     assert text.count("FileScan") == 1
+
+
+def test_fact_merge_reads_only_touched_days(spark, sf01):
+    from kicksnap.operators.incremental import rows_of_days, touched_days
+    from kicksnap.plans.table_queries import facts
+    from kicksnap.schemas import PARTITION_COLUMNS
+    from kicksnap.session import new_work_dir
+    from kicksnap.sources.sinks import write_full
+    from kicksnap.sources.tables import read_fact
+
+    path = new_work_dir(spark, "test-merge-prune")
+    write_full(facts(spark, sf01), path, PARTITION_COLUMNS)
+    source = staged(spark, sf01).where("year = 2024 AND month = 2 AND day = 14")
+    text = plan(rows_of_days(read_fact(spark, path), touched_days(source)))
+    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text

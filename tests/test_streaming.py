@@ -20,3 +20,22 @@ def test_stream_matches_batch_across_restart(spark, sf01):
     got = run_latest_scrapes(spark, f"{landing}/part1", f"{work}/out1", f"{work}/ck1", max_files_per_trigger=1)
     want = latest_per_day(raw).select(*LATEST_COLUMNS)
     assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_stream_staging_matches_batch_staging(spark, odd):
+    from kicksnap.plans.size_queries import chart
+    from kicksnap.plans.staging import stage_listings
+    from kicksnap.streaming.staging import run_stream_staging
+
+    raw = ingest_raw_scrapes(spark, table_path(odd, "shoe_scrapes"))
+    landing = new_work_dir(spark, "test-landing-staging")
+    work = new_work_dir(spark, "test-stream-staging")
+    early, late = raw.randomSplit([0.6, 0.4], seed=3)
+    early.repartition(2).write.parquet(landing)
+    run_stream_staging(spark, landing, chart(spark, odd), f"{work}/out", f"{work}/ck")
+    late.repartition(2).write.mode("append").parquet(landing)
+    got = run_stream_staging(spark, landing, chart(spark, odd), f"{work}/out", f"{work}/ck")
+    want = stage_listings(raw, chart(spark, odd))
+    keyed = "dwid IS NOT NULL"
+    assert Counter(got.where(keyed).collect()) == Counter(want.where(keyed).collect())
+    assert got.where("dwid IS NULL").count() == want.where("dwid IS NULL").count()
