@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kicksnap.functions.normalize import date_key
 from kicksnap.operators.dedup import latest_product_state
-from kicksnap.operators.incremental import mark_value, merge_upsert, rows_of_days, touched_days
+from kicksnap.operators.incremental import mark_value, merge_current, merge_upsert, rows_of_days, touched_days
 from kicksnap.operators.quality import quality_report
 from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import stage_listings
@@ -63,11 +63,17 @@ def stage_new_days(spark: SparkSession, raw: DataFrame, chart: DataFrame, stagin
         write_touched_partitions(batch, staging_path)
     else:
         batch = materialize(spark, latest_product_state(batch), "staging-batch")
-        merged = merge_upsert(existing, batch, ["brand", "id"])
-        stage_then_commit(spark, merged, staging_path, touched_only=False)
+        merge_current_table(spark, batch, staging_path)
     return batch
 
 
+def merge_current_table(spark: SparkSession, batch: DataFrame, staging_path: str) -> None:
+    """Upsert ``batch`` into the stored latest-state table on (brand, id) and rewrite it whole
+    (a matched row may move to another day).  Raises if two batch rows match one stored key."""
+    merged = merge_current(read_staging(spark, staging_path), batch)
+    stage_then_commit(spark, merged, staging_path, touched_only=False)
+
+
 def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None, day=None) -> DataFrame:
     """Staging rows an incremental fact run merges: the given day when all three parts are set,
     else the days from the fact's own mark on (every day when ``fact_mark`` is None)."""

@@ -26,8 +26,8 @@ def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw_scrapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing row and column, read under the declared schema."""
-    return scrapes(spark, folder)
+    """Every landing row and column, read under the declared schema and exposed as the raw view."""
+    return raw_scan(spark, folder)
 
 
 def clean_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from kicksnap.operators import listing as L
 from kicksnap.operators import quality as Q
 from kicksnap.plans import daily_run as R
 from kicksnap.plans.fact import daily_fact as _daily_fact
-from kicksnap.plans.listing_queries import scrapes
+from kicksnap.plans.listing_queries import raw_scan, scrapes
 from kicksnap.plans.size_queries import chart
 from kicksnap.plans.staging import only_new_days as _only_new_days
 from kicksnap.plans.staging import product_days, stage_listings as _stage_listings
@@ -42,13 +42,13 @@ def export_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Staging over all history (first build)."""
-    return _stage_listings(scrapes(spark, folder), chart(spark, folder), INTENDED)
+    return _stage_listings(raw_scan(spark, folder), chart(spark, folder), INTENDED)
 
 
 def stage_new_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days after staging's mark, staged and merged into staging on dwid (the new staging)."""
     target = staged(spark, folder)
-    batch = _stage_listings(scrapes(spark, folder), chart(spark, folder), INTENDED, mark=I.mark_value(target))
+    batch = _stage_listings(raw_scan(spark, folder), chart(spark, folder), INTENDED, mark=I.mark_value(target))
     return I.merge_upsert(target, batch, ["dwid"])
 
 
@@ -58,7 +58,7 @@ def stage_listings_as_written(spark: SparkSession, folder: str) -> DataFrame:
     A backlog of several new days holds several rows per (brand, id), which one merge cannot
     take, so the batch is first reduced to each product's latest day."""
     target = staged(spark, folder)
-    batch = _stage_listings(scrapes(spark, folder), chart(spark, folder), AS_WRITTEN, mark=I.mark_value(target))
+    batch = _stage_listings(raw_scan(spark, folder), chart(spark, folder), AS_WRITTEN, mark=I.mark_value(target))
     return I.merge_current(target, D.latest_product_state(batch))
 
 
@@ -225,7 +225,7 @@ def export_all_requests(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild staging and the fact from all scrapes, write both, return the quality report."""
     root = new_work_dir(spark, "run")
-    return R.daily_run(spark, scrapes(spark, folder), chart(spark, folder), root, INTENDED, full_refresh=True)
+    return R.daily_run(spark, raw_scan(spark, folder), chart(spark, folder), root, INTENDED, full_refresh=True)
 
 
 def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +234,7 @@ def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     paths = R.TablePaths(root)
     sinks.write_full(staged(spark, folder), paths.staging, PARTITION_COLUMNS)
     sinks.write_full(facts(spark, folder), paths.fact, PARTITION_COLUMNS)
-    return R.daily_run(spark, scrapes(spark, folder), chart(spark, folder), root, INTENDED)
+    return R.daily_run(spark, raw_scan(spark, folder), chart(spark, folder), root, INTENDED)
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their own names --------------

@@ -1,4 +1,4 @@
-"""Export requests: date resolution, skipped calls and dated folders."""
+"""Export requests: date resolution, skipped calls and dated folders (all rows are made up)."""
 
 import datetime as dt
 
