@@ -74,14 +74,15 @@ def merge_current_table(spark: SparkSession, batch: DataFrame, staging_path: str
     stage_then_commit(spark, merged, staging_path, touched_only=False)
 
 
-def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None, day=None) -> DataFrame:
+def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None, day=None,
+                keys_unique: bool = False) -> DataFrame:
     """Staging rows an incremental fact run merges: the given day when all three parts are set,
     else the days from the fact's own mark on (every day when ``fact_mark`` is None)."""
     if year is not None and month is not None and day is not None:
-        return daily_fact(staging, year, month, day, incremental=True)
+        return daily_fact(staging, year, month, day, incremental=True, keys_unique=keys_unique)
     if fact_mark:
         staging = staging.where(date_key("year", "month", "day") >= F.lit(fact_mark))
-    return daily_fact(staging)
+    return daily_fact(staging, keys_unique=keys_unique)
 
 
 def dwid_days(source: DataFrame) -> DataFrame:
@@ -113,10 +114,10 @@ def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> N
 
 
 def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: str,
-                          year=None, month=None, day=None) -> None:
+                          year=None, month=None, day=None, keys_unique: bool = False) -> None:
     """Incremental fact run from stored staging (also the recovery after a failed run)."""
     fact_mark = mark_value(read_fact(spark, fact_path))
-    merge_into_fact(spark, fact_source(staging, fact_mark, year, month, day), fact_path)
+    merge_into_fact(spark, fact_source(staging, fact_mark, year, month, day, keys_unique), fact_path)
 
 
 def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str, rules: Rules = INTENDED,
@@ -129,8 +130,10 @@ def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str,
     else:
         stage_new_days(spark, raw, chart, paths.staging, rules)
     staging = read_staging(spark, paths.staging)
+    # Staging written by this job and keyed on dwid holds one row per dwid, so per (id, dwid).
+    unique = rules.staging_key_is_dwid and first
     if first or not table_exists(spark, paths.fact):
-        write_full(daily_fact(staging), paths.fact, PARTITION_COLUMNS)
+        write_full(daily_fact(staging, keys_unique=unique), paths.fact, PARTITION_COLUMNS)
     else:
         bring_fact_up_to_date(spark, staging, paths.fact, year, month, day)
     return quality_report(read_staging(spark, paths.staging), read_fact(spark, paths.fact))
