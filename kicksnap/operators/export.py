@@ -47,19 +47,30 @@ def day_rows(fact: DataFrame, y, m, d) -> DataFrame:
 def rows_for_calls(resolved: DataFrame, fact: DataFrame) -> DataFrame:
     """(call_id, fact columns...) for every exported call; two calls for one day both get its rows.
 
-    The calls side is tiny and fixed (one row per request), so it is broadcast and the fact is
-    only scanned, never shuffled."""
+    No broadcast is forced: a request table under Spark's broadcast threshold is broadcast, so
+    the fact is only scanned, and a larger one is joined by shuffle on the day."""
     calls = resolved.where("exported").select(
         "call_id", F.col("y").cast("int").alias("__y"), F.col("m").cast("int").alias("__m"),
         F.col("d").cast("int").alias("__d"))
     cond = (fact["year"] == calls["__y"]) & (fact["month"] == calls["__m"]) & (fact["day"] == calls["__d"])
-    return fact.join(F.broadcast(calls), cond, "inner").select("call_id", *FACT_COLUMNS)
+    return fact.join(calls, cond, "inner").select("call_id", *FACT_COLUMNS)
 
 
-def log_skipped(resolved_rows) -> None:
-    for r in resolved_rows:
-        if not r["exported"]:
-            log.info("export call %s skipped: export flag not set", r["call_id"])
+def log_skipped(resolved: DataFrame) -> int:
+    """Log every call whose export flag is not set; returns how many there were.
+
+    The ids stream to the driver one partition at a time, so the request table is never held
+    whole in driver memory."""
+    n = 0
+    for r in resolved.where(~F.col("exported")).select("call_id").toLocalIterator():
+        log.info("export call %s skipped: export flag not set", r["call_id"])
+        n += 1
+    return n
+
+
+def requested_days(resolved: DataFrame) -> DataFrame:
+    """Distinct (y, m, d) of the exported calls, in date order: one row per requested day."""
+    return resolved.where("exported").select("y", "m", "d").distinct().orderBy("y", "m", "d")
 
 
 def resolve_parts(run_ts: dt.datetime, year=None, month=None, day=None) -> tuple[str, str, str]:

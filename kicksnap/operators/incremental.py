@@ -78,8 +78,8 @@ def touched_days(batch: DataFrame) -> DataFrame:
     return batch.select("year", "month", "day").distinct()
 
 
-# Most distinct days turned into a literal partition filter; days are bounded by the calendar,
-# so this only guards against a malformed batch.
+# Most distinct days turned into a literal partition filter.  Past it (only a malformed batch
+# has that many days) the days become a semi-join whose strategy AQE picks from their real size.
 MAX_LITERAL_DAYS = 10_000
 
 
@@ -99,7 +99,7 @@ def rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
     if len(found) > MAX_LITERAL_DAYS:
         cond = (table["year"].eqNullSafe(days["year"]) & table["month"].eqNullSafe(days["month"])
                 & table["day"].eqNullSafe(days["day"]))
-        return table.join(F.broadcast(days), cond, "left_semi")
+        return table.join(days, cond, "left_semi")
     if not found:
         return table.limit(0)
     pred = reduce(lambda a, b: a | b, [_day_predicate(r["year"], r["month"], r["day"]) for r in found])

@@ -193,12 +193,15 @@ def export_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_requests(spark: SparkSession, resolved: DataFrame, fact: DataFrame, dest: str) -> list[str]:
-    """One write per distinct requested day (the request table is small and fixed); skipped
-    calls are logged.  Returns the folders written."""
-    rows = resolved.collect()
-    E.log_skipped(rows)
+    """One write per distinct requested day, each reading only that day's fact partition;
+    skipped calls are logged.  Returns the folders written.
+
+    Only the distinct days reach the driver (one row per calendar day, however many calls name
+    it); the rows of each day are written by the executors."""
+    E.log_skipped(resolved)
     written = []
-    for y, m, d in sorted({(r["y"], r["m"], r["d"]) for r in rows if r["exported"]}):
+    for r in E.requested_days(resolved).toLocalIterator():
+        y, m, d = r["y"], r["m"], r["d"]
         written.append(sinks.write_day_export(E.day_rows(fact, y, m, d), dest, y, m, d))
     return written
 

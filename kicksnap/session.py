@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kicksnap") -> SparkSession:
-    """A session with UTC wall clock, AQE and no web UI."""
+    """A session with UTC wall clock, AQE (coalescing and skew splitting), RocksDB streaming
+    state (kept off the JVM heap, so large per-key state does not stall executors) and no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -16,7 +17,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

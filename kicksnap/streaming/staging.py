@@ -33,10 +33,11 @@ def staging_updates(latest: DataFrame, chart: DataFrame, rules: Rules = INTENDED
 
 def run_stream_staging(spark: SparkSession, folder: str, chart: DataFrame, out: str, checkpoint: str,
                        rules: Rules = INTENDED, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every available scrape file, then return the current staging rows."""
+                       max_files_per_trigger: int | None = None, late_limit: str | None = None) -> DataFrame:
+    """Process every available scrape file, then return the current staging rows
+    (``late_limit`` bounds the state as in ``latest_state``)."""
     stream = read_scrape_stream(spark, folder, file_glob, max_files_per_trigger)
-    query = start_batches(latest_state(stream), out, checkpoint,
+    query = start_batches(latest_state(stream, late_limit), out, checkpoint,
                           transform=lambda b: staging_updates(b, chart, rules))
     query.awaitTermination()
     return current_staging(spark, out)
