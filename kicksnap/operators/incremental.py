@@ -9,9 +9,10 @@ the key; the batch must hold at most one row per key that exists in the target.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kicksnap.functions.normalize import date_key
@@ -25,9 +26,27 @@ def high_water_mark(target: DataFrame) -> DataFrame:
     return target.agg(F.coalesce(F.max(key), F.lit(0)).cast("int").alias("mark"))
 
 
+@contextmanager
+def _partition_metadata_only(spark: SparkSession):
+    key = "spark.sql.optimizer.metadataOnly"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def mark_value(target: DataFrame) -> int:
-    """The high-water mark as a Python int, so later filters become literals pushed to the scan."""
-    return int(high_water_mark(target).first()["mark"])
+    """The high-water mark as a Python int, so later filters become literals pushed to the scan.
+
+    On a stored table partitioned by year, month and day, Spark answers the maximum from the
+    partition listing alone (its metadata-only rule) and opens no data file, so the cost does not
+    grow with the table.  That is exact because these jobs only write partitions that hold rows;
+    a day folder holding nothing but empty files would count as a day.  A table whose date parts
+    are ordinary columns is scanned as usual."""
+    with _partition_metadata_only(target.sparkSession):
+        return int(high_water_mark(target).first()["mark"])
 
 
 class DuplicateMergeKeyError(ValueError):

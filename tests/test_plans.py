@@ -57,3 +57,24 @@ def test_fact_merge_reads_only_touched_days(spark, sf01):
     source = staged(spark, sf01).where("year = 2024 AND month = 2 AND day = 14")
     text = plan(rows_of_days(read_fact(spark, path), touched_days(source)))
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+
+
+def test_mark_of_a_partitioned_table_reads_no_data_file(spark, sf01):
+    from kicksnap.operators.incremental import high_water_mark, mark_value
+    from kicksnap.plans.table_queries import facts
+    from kicksnap.schemas import PARTITION_COLUMNS
+    from kicksnap.session import new_work_dir
+    from kicksnap.sources.sinks import write_full
+    from kicksnap.sources.tables import read_fact
+
+    path = new_work_dir(spark, "test-mark-metadata")
+    write_full(facts(spark, sf01), path, PARTITION_COLUMNS)
+    stored = read_fact(spark, path)
+    spark.conf.set("spark.sql.optimizer.metadataOnly", "true")
+    try:
+        text = plan(high_water_mark(stored))
+    finally:
+        spark.conf.set("spark.sql.optimizer.metadataOnly", "false")
+    assert "LocalTableScan" in text and "FileScan" not in text
+    assert mark_value(stored) == high_water_mark(stored).first()["mark"]
+    assert spark.conf.get("spark.sql.optimizer.metadataOnly") == "false"
