@@ -6,6 +6,7 @@ from __future__ import annotations
 from kicksnap.plans import listing_queries as LQ
 from kicksnap.plans import price_queries as PQ
 from kicksnap.plans import size_queries as SQ
+from kicksnap.plans import stock_queries as STK
 from kicksnap.plans import table_queries as TQ
 
 
@@ -45,6 +46,7 @@ def reference_sql() -> dict[str, str]:
         "convert_size_labels": SQ.CONVERTED_SIZE_LABELS_SQL,
         "unconverted_sizes": SQ.UNCONVERTED_SIZE_LABELS_SQL,
         "price_history": PQ.PRICE_HISTORY_SQL,
+        "size_availability": STK.SIZE_AVAILABILITY_SQL,
         "dedup_staging": TQ.STAGING_ONE_PER_DWID_SQL,
         "latest_product_state": TQ.LATEST_STATE_PER_BRAND_AND_ID_SQL,
         "dedup_fact": TQ.FACT_ONE_PER_KEY_SQL,
