@@ -20,6 +20,7 @@ from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import stage_listings
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.schemas import PARTITION_COLUMNS
+from kicksnap.sources.folders import path_exists
 from kicksnap.sources.sinks import materialize, stage_then_commit, write_full, write_touched_partitions
 from kicksnap.sources.tables import read_fact, read_staging
 
@@ -41,10 +42,8 @@ class TablePaths:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    """True when a finished write left a table at ``path``."""
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def stage_new_days(spark: SparkSession, raw: DataFrame, chart: DataFrame, staging_path: str,

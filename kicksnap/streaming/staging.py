@@ -16,7 +16,8 @@ from kicksnap.operators.sizes import attach_sizes_inline
 from kicksnap.plans.staging import collapse_missing_keys, to_staging_columns
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.schemas import STAGING_COLUMNS
-from kicksnap.streaming.latest import latest_state, read_latest_batches, read_scrape_stream, start_batches
+from kicksnap.streaming.latest import (compact_batches, latest_state, read_latest_batches, read_scrape_stream,
+                                      start_batches)
 
 KEY_COLUMNS = ["key_id", "key_day", "priced"]
 
@@ -48,3 +49,8 @@ def current_staging(spark: SparkSession, out: str) -> DataFrame:
     rows = read_latest_batches(spark, out, keys=("key_id", "key_day"))
     kept = rows.where("priced").drop(*KEY_COLUMNS)
     return collapse_missing_keys(kept).select(*STAGING_COLUMNS)
+
+
+def compact_staging(spark: SparkSession, out: str) -> int | None:
+    """Fold the finished staging batches into one snapshot (see ``latest.compact_batches``)."""
+    return compact_batches(spark, out, keys=("key_id", "key_day"))

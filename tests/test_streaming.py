@@ -71,3 +71,49 @@ def test_without_late_limit_every_late_scrape_counts(spark):
     got = run_latest_scrapes(spark, landing, f"{work}/out", f"{work}/ck")
     prices = {(r["id"], str(r["day"])): r["price_sale"] for r in got.collect()}
     assert prices == {("A1", "2024-01-01"): 11.0, ("A1", "2024-01-10"): 20.0}
+
+
+def test_compacted_snapshot_gives_the_same_result(spark, sf01):
+    from kicksnap.streaming.latest import compact_batches, latest_snapshot, read_latest_batches
+
+    raw = ingest_raw_scrapes(spark, table_path(sf01, "shoe_scrapes"))
+    landing = new_work_dir(spark, "test-landing-compact")
+    work = new_work_dir(spark, "test-stream-compact")
+    out = f"{work}/out"
+    first, second = raw.randomSplit([0.5, 0.5], seed=11)
+    first.repartition(3).write.parquet(landing)
+    before = run_latest_scrapes(spark, landing, out, f"{work}/ck", max_files_per_trigger=1)
+    want_first = Counter(before.collect())
+    upto = compact_batches(spark, out)
+    assert upto is not None and latest_snapshot(spark, out) == upto
+    assert Counter(read_latest_batches(spark, out).select(*LATEST_COLUMNS).collect()) == want_first
+    # later batches land after the snapshot; a read takes the snapshot and only those batches
+    second.repartition(2).write.mode("append").parquet(landing)
+    got = run_latest_scrapes(spark, landing, out, f"{work}/ck", max_files_per_trigger=1)
+    want = Counter(latest_per_day(raw).select(*LATEST_COLUMNS).collect())
+    assert Counter(got.collect()) == want
+    text = read_latest_batches(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert f"(batch#" in text and f"> {upto})" in text
+    assert compact_batches(spark, out) > upto
+    assert Counter(read_latest_batches(spark, out).select(*LATEST_COLUMNS).collect()) == want
+
+
+def test_compacted_staging_stream_matches_batch_staging(spark, odd):
+    from kicksnap.plans.size_queries import chart
+    from kicksnap.plans.staging import stage_listings
+    from kicksnap.streaming.staging import compact_staging, current_staging, run_stream_staging
+
+    raw = ingest_raw_scrapes(spark, table_path(odd, "shoe_scrapes"))
+    landing = new_work_dir(spark, "test-landing-staging-compact")
+    work = new_work_dir(spark, "test-stream-staging-compact")
+    early, late = raw.randomSplit([0.5, 0.5], seed=5)
+    early.repartition(2).write.parquet(landing)
+    run_stream_staging(spark, landing, chart(spark, odd), f"{work}/out", f"{work}/ck")
+    compact_staging(spark, f"{work}/out")
+    late.repartition(2).write.mode("append").parquet(landing)
+    run_stream_staging(spark, landing, chart(spark, odd), f"{work}/out", f"{work}/ck")
+    got = current_staging(spark, f"{work}/out")
+    want = stage_listings(raw, chart(spark, odd))
+    keyed = "dwid IS NOT NULL"
+    assert Counter(got.where(keyed).collect()) == Counter(want.where(keyed).collect())
+    assert got.where("dwid IS NULL").count() == want.where("dwid IS NULL").count()
