@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kicksnap.functions.variant import set_sizes
@@ -46,15 +46,24 @@ def product_days(raw: DataFrame) -> DataFrame:
     return with_attributes(latest_per_day(raw))
 
 
+def collapse_unkeyed(df: DataFrame) -> DataFrame:
+    """One row of rows that all lack a snapshot key: the newest date parts first."""
+    return keep_first(df, ["dwid"], date_rank_desc(), used=["dwid", "year", "month", "day"])
+
+
 def collapse_missing_keys(df: DataFrame) -> DataFrame:
     """Keep one row among those without a snapshot key (newest date first).
 
     After the latest-per-day step every non-NULL dwid is already unique, because dwid is the id
     followed by a fixed-width date, so only the NULL-key rows need a window."""
     keyed = df.where(F.col("dwid").isNotNull())
-    unkeyed = keep_first(df.where(F.col("dwid").isNull()), ["dwid"], date_rank_desc(),
-                         used=["dwid", "year", "month", "day"])
-    return keyed.unionByName(unkeyed)
+    return keyed.unionByName(collapse_unkeyed(df.where(F.col("dwid").isNull())))
+
+
+def has_key_parts(raw: DataFrame) -> Column:
+    """True for scrapes whose snapshot key will be set: the key is NULL exactly when the id or
+    the scrape time is.  Both tests are on raw columns, so Parquet evaluates them at the scan."""
+    return raw["id"].isNotNull() & raw["loaded_at"].isNotNull()
 
 
 def to_staging_columns(df: DataFrame, keep=()) -> DataFrame:
@@ -68,8 +77,14 @@ def to_staging_columns(df: DataFrame, keep=()) -> DataFrame:
 
 
 def stage_listings(raw: DataFrame, chart: DataFrame, rules: Rules = INTENDED, mark: int | None = None) -> DataFrame:
-    """The staging rows of every product-day after ``mark`` (all history when ``mark`` is None)."""
-    days = product_days(only_new_days(raw, mark))
-    priced = filter_priced(days)
-    unique = collapse_missing_keys(priced)
-    return to_staging_columns(add_sizes(unique, chart, rules))
+    """The staging rows of every product-day after ``mark`` (all history when ``mark`` is None).
+
+    Scrapes with and without key parts never share a product-day, so they are split at the scan:
+    keyed product-days are unique after the latest-per-day step, and the few unkeyed ones are
+    collapsed to one.  The unkeyed side's scan carries ``id IS NULL OR loaded_at IS NULL``, which
+    Parquet answers from null counts, skipping row groups and pages without NULLs instead of
+    reading the table a second time."""
+    new = only_new_days(raw, mark)
+    keyed = filter_priced(product_days(new.where(has_key_parts(new))))
+    unkeyed = collapse_unkeyed(filter_priced(product_days(new.where(~has_key_parts(new)))))
+    return to_staging_columns(add_sizes(keyed.unionByName(unkeyed), chart, rules))

@@ -78,3 +78,9 @@ def test_mark_of_a_partitioned_table_reads_no_data_file(spark, sf01):
     assert "LocalTableScan" in text and "FileScan" not in text
     assert mark_value(stored) == high_water_mark(stored).first()["mark"]
     assert spark.conf.get("spark.sql.optimizer.metadataOnly") == "false"
+
+
+def test_rows_without_a_key_are_found_at_the_scan(spark, sf01):
+    text = plan(stage_listings(scrapes(spark, sf01), chart(spark, sf01)))
+    assert "PushedFilters: [IsNotNull(id), IsNotNull(loaded_at)]" in text
+    assert "PushedFilters: [Or(IsNull(id),IsNull(loaded_at))]" in text
