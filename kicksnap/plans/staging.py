@@ -51,15 +51,6 @@ def collapse_unkeyed(df: DataFrame) -> DataFrame:
     return keep_first(df, ["dwid"], date_rank_desc(), used=["dwid", "year", "month", "day"])
 
 
-def collapse_missing_keys(df: DataFrame) -> DataFrame:
-    """Keep one row among those without a snapshot key (newest date first).
-
-    After the latest-per-day step every non-NULL dwid is already unique, because dwid is the id
-    followed by a fixed-width date, so only the NULL-key rows need a window."""
-    keyed = df.where(F.col("dwid").isNotNull())
-    return keyed.unionByName(collapse_unkeyed(df.where(F.col("dwid").isNull())))
-
-
 def has_key_parts(raw: DataFrame) -> Column:
     """True for scrapes whose snapshot key will be set: the key is NULL exactly when the id or
     the scrape time is.  Both tests are on raw columns, so Parquet evaluates them at the scan."""

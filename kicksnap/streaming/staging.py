@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kicksnap.operators.listing import with_attributes
 from kicksnap.operators.sizes import attach_sizes_inline
-from kicksnap.plans.staging import collapse_missing_keys, to_staging_columns
+from kicksnap.plans.staging import collapse_unkeyed, to_staging_columns
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.schemas import STAGING_COLUMNS
 from kicksnap.streaming.latest import (compact_batches, latest_state, read_latest_batches, read_scrape_stream,
@@ -45,10 +45,15 @@ def run_stream_staging(spark: SparkSession, folder: str, chart: DataFrame, out:
 
 
 def current_staging(spark: SparkSession, out: str) -> DataFrame:
-    """Per product-day the newest written row, priced rows only, NULL keys collapsed."""
+    """Per product-day the newest written row, priced rows only, NULL keys collapsed.
+
+    The snapshot key is NULL exactly when the id or the day is, and those are the window's keys,
+    so the split filters reach the scan of the written batches on both sides."""
     rows = read_latest_batches(spark, out, keys=("key_id", "key_day"))
-    kept = rows.where("priced").drop(*KEY_COLUMNS)
-    return collapse_missing_keys(kept).select(*STAGING_COLUMNS)
+    has_key = F.col("key_id").isNotNull() & F.col("key_day").isNotNull()
+    keyed = rows.where(has_key & F.col("priced")).drop(*KEY_COLUMNS)
+    unkeyed = collapse_unkeyed(rows.where(~has_key & F.col("priced")).drop(*KEY_COLUMNS))
+    return keyed.unionByName(unkeyed).select(*STAGING_COLUMNS)
 
 
 def compact_staging(spark: SparkSession, out: str) -> int | None:
