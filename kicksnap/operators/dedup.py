@@ -59,6 +59,25 @@ def latest_scrape_order(df: DataFrame) -> list[Column]:
             + [F.col(c).desc_nulls_last() for c in rest])
 
 
+def latest_scrape_struct() -> Column:
+    """``struct(loaded_at, url IS NULL, url, <other columns>)`` over raw scrape columns: its
+    maximum is the row ``latest_scrape_order`` puts first (a NULL field sorts lowest)."""
+    others = [c for c in RAW_COLUMNS if c not in ("id", "loaded_at", "url")]
+    return F.struct(F.col("loaded_at"), F.col("url").isNull().alias("url_null"), F.col("url"),
+                    *[F.col(c) for c in others])
+
+
+def latest_per_day_with_counts(raw: DataFrame) -> DataFrame:
+    """``latest_per_day`` plus ``scrapes``, the number of scrapes of each product-day.
+
+    One grouped pass: the latest row is the maximum of ``latest_scrape_struct`` and the count
+    comes with it, both combined map-side before the shuffle."""
+    keyed = raw.select(trim_id("id").alias("id"), snapshot_day("loaded_at").alias("day"),
+                       latest_scrape_struct().alias("s"))
+    agg = keyed.groupBy("id", "day").agg(F.max("s").alias("s"), F.count(F.lit(1)).alias("scrapes"))
+    return agg.select("id", "day", *[F.col(f"s.{c}").alias(c) for c in RAW_COLUMNS if c != "id"], "scrapes")
+
+
 def preferred_chart_rows(chart: DataFrame) -> DataFrame:
     """One chart row per (grp, uk, eu, cm), preferring a US label without a Y or C suffix."""
     suffixed = F.upper(F.col("us")).endswith("Y") | F.upper(F.col("us")).endswith("C")

@@ -159,14 +159,11 @@ def late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Priced product-days on or before staging's mark that staging lacks, with scrape counts."""
     target = staged(spark, folder)
     mark = I.mark_value(target)
-    raw = scrapes(spark, folder)
-    days = _priced(product_days(raw)).where(F.col("id").isNotNull())
-    old = days.where(N.date_key("year", "month", "day_of_month") <= F.lit(mark))
+    # the latest scrape and the scrape count of each product-day come from one pass over the scrapes
+    days = _priced(L.with_attributes(D.latest_per_day_with_counts(scrapes(spark, folder))))
+    old = days.where(F.col("id").isNotNull() & (N.date_key("year", "month", "day_of_month") <= F.lit(mark)))
     missing = old.join(target.select("dwid").where(F.col("dwid").isNotNull()).distinct(), ["dwid"], "left_anti")
-    counts = raw.groupBy(N.trim_id("id").alias("id"), N.snapshot_day("loaded_at").alias("day")) \
-        .agg(F.count(F.lit(1)).alias("scrapes"))
-    return missing.select("id", "day").join(counts, ["id", "day"], "left") \
-        .select("id", "day", F.coalesce("scrapes", F.lit(0)).cast("bigint").alias("scrapes"))
+    return missing.select("id", "day", F.col("scrapes").cast("bigint").alias("scrapes"))
 
 
 # quality ------------------------------------------------------------------------------------

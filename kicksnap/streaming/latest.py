@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kicksnap.functions.normalize import snapshot_day, trim_id
+from kicksnap.operators.dedup import latest_scrape_struct
 from kicksnap.schemas import RAW_COLUMNS, RAW_SCHEMA
 from kicksnap.sources.folders import numbered_subfolders
 
@@ -47,8 +48,7 @@ def latest_state(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Streaming aggregate: one row per (id, day) with the latest scrape's columns.
 
     With ``late_limit`` the state of days older than the watermark is evicted (see above)."""
-    latest = F.struct(F.col("loaded_at"), F.col("url").isNull().alias("url_null"), F.col("url"),
-                      *[F.col(c) for c in OTHER_COLUMNS]).alias("s")
+    latest = latest_scrape_struct().alias("s")
     if late_limit is None:
         keyed = stream.select(trim_id("id").alias("id"), snapshot_day("loaded_at").alias("day"), latest)
         agg = keyed.groupBy("id", "day").agg(F.max("s").alias("s"))

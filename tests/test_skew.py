@@ -73,3 +73,17 @@ def test_hot_product_day_stages_once(spark, sf01):
     hot = staged.where(F.col("id") == "HOT").groupBy("dwid").count().collect()
     assert all(r["count"] == 1 for r in hot)
     assert staged.where("dwid IS NOT NULL").groupBy("dwid").count().where("count > 1").count() == 0
+
+
+def test_hot_product_day_latest_with_counts_matches_brute_force(spark, sf01):
+    from kicksnap.operators.dedup import latest_per_day_with_counts
+
+    raw = with_hot_day(scrapes(spark, sf01))
+    keyed = raw.withColumns({"id": F.trim("id"), "day": F.to_date("loaded_at")})
+    rows = keyed.collect()
+    want = brute_latest(rows)
+    counts = Counter((r["id"], r["day"]) for r in rows)
+    got = latest_per_day_with_counts(raw).collect()
+    cols = ["id", "day", *[c for c in RAW_COLUMNS if c != "id"]]
+    assert Counter(tuple(r[c] for c in cols) + (r["scrapes"],) for r in got) == \
+        Counter(tuple(r[c] for c in cols) + (counts[k],) for k, r in want.items())
