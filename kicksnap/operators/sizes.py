@@ -17,6 +17,7 @@ from kicksnap.functions import sizes as S
 from kicksnap.functions.variant import size_entries, size_label
 from kicksnap.operators.dedup import preferred_chart_rows
 from kicksnap.rules import INTENDED, Rules
+from kicksnap.sources.sinks import materialize
 
 # Largest chart, in rows, that is broadcast to every task; beyond it the exploded plan runs.
 MAX_BROADCAST_CHART_ROWS = 100_000
@@ -102,8 +103,14 @@ def attach_sizes_inline(products: DataFrame, chart: DataFrame, rules: Rules = IN
 
 
 def attach_sizes_exploded(products: DataFrame, chart: DataFrame, rules: Rules = INTENDED,
-                          broadcast: bool = False) -> DataFrame:
-    """Add ``sizes`` by exploding entries, converting, regrouping per (dwid, id) and joining back."""
+                          broadcast: bool = False, reuse_products: bool = True) -> DataFrame:
+    """Add ``sizes`` by exploding entries, converting, regrouping per (dwid, id) and joining back.
+
+    The products feed both the explode and the final join.  With ``reuse_products`` (the default)
+    they are written once below the shared work folder and read back, so the plan that made them
+    (for staging, a scan and a shuffle of all scrapes) runs once instead of once per branch."""
+    if reuse_products:
+        products = materialize(products.sparkSession, products, "size-products")
     rows = size_rows(products).where(F.col("label").isNotNull())
     triples = rows.select("label", F.col("brand_norm").alias("brand"), "grp").distinct()
     converted = convert_triples(triples, chart, rules, broadcast=broadcast)

@@ -84,3 +84,14 @@ def test_rows_without_a_key_are_found_at_the_scan(spark, sf01):
     text = plan(stage_listings(scrapes(spark, sf01), chart(spark, sf01)))
     assert "PushedFilters: [IsNotNull(id), IsNotNull(loaded_at)]" in text
     assert "PushedFilters: [Or(IsNull(id),IsNull(loaded_at))]" in text
+
+
+def test_exploded_size_plan_reads_the_scrapes_once(spark, sf01):
+    from kicksnap.operators.listing import filter_priced
+    from kicksnap.operators.sizes import attach_sizes_exploded
+    from kicksnap.plans.staging import product_days
+
+    days = filter_priced(product_days(scrapes(spark, sf01)))
+    text = plan(attach_sizes_exploded(days, chart(spark, sf01)))
+    assert "shoe_scrapes" not in text
+    assert text.count("size-products-") >= 2
