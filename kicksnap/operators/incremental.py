@@ -1,9 +1,13 @@
 """Incremental state: the high-water mark and the two upserts (by snapshot key and by brand and id).
 
-Plain Parquet has no MERGE, so an upsert is one full outer join of target and batch on the key:
-a target row with a matching batch row takes the batch row (one copy per target row), unmatched
-rows of either side pass through, and NULL keys never match.  Both inputs are shuffled once on
-the key; the batch must hold at most one row per key that exists in the target.
+Plain Parquet has no MERGE, so an upsert is two joins on the key: the target left-joined to the
+batch (a target row with a matching batch row takes the batch row, one copy per target row;
+NULL keys never match), and the batch rows whose key is not in the target (an anti join against
+the target's distinct keys).  A left join, unlike a full outer one, lets AQE split a skewed
+partition -- a key repeated across a large share of the target, or many NULL keys -- and the
+distinct keys collapse repeats map-side before the anti join.  The batch is read by both joins,
+so callers pass a stored or materialized batch; the target's second read is its key columns only.
+The batch must hold at most one row per key that exists in the target.
 """
 
 from __future__ import annotations
@@ -73,13 +77,15 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], check
     cols = target.columns
     t = target.select([F.col(c).alias(_T + c) for c in cols])
     s = batch.select([F.col(c).alias(_S + c) for c in cols]).withColumn(_HIT, F.lit(True))
-    cond = None
-    for k in keys:
-        eq = t[_T + k] == s[_S + k]
-        cond = eq if cond is None else cond & eq
-    joined = t.join(s, cond, "full_outer")
+    cond = reduce(lambda a, b: a & b, [t[_T + k] == s[_S + k] for k in keys])
     hit = F.col(_HIT).isNotNull()
-    return joined.select([F.when(hit, F.col(_S + c)).otherwise(F.col(_T + c)).alias(c) for c in cols])
+    kept = t.join(s, cond, "left").select([F.when(hit, F.col(_S + c)).otherwise(F.col(_T + c)).alias(c)
+                                           for c in cols])
+    known = target.select([F.col(k).alias(_T + k) for k in keys]).distinct()
+    new_cond = reduce(lambda a, b: a & b, [F.col(_S + k) == F.col(_T + k) for k in keys])
+    added = batch.select([F.col(c).alias(_S + c) for c in cols]).join(known, new_cond, "left_anti") \
+        .select([F.col(_S + c).alias(c) for c in cols])
+    return kept.unionByName(added)
 
 
 def merge_current(target: DataFrame, batch: DataFrame) -> DataFrame:

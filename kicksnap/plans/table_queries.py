@@ -49,7 +49,7 @@ def stage_new_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days after staging's mark, staged and merged into staging on dwid (the new staging)."""
     target = staged(spark, folder)
     batch = _stage_listings(raw_scan(spark, folder), chart(spark, folder), INTENDED, mark=I.mark_value(target))
-    return I.merge_upsert(target, batch, ["dwid"])
+    return I.merge_upsert(target, sinks.materialize(spark, batch, "staging-batch"), ["dwid"])
 
 
 def stage_listings_as_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stage_listings_as_written(spark: SparkSession, folder: str) -> DataFrame:
     take, so the batch is first reduced to each product's latest day."""
     target = staged(spark, folder)
     batch = _stage_listings(raw_scan(spark, folder), chart(spark, folder), AS_WRITTEN, mark=I.mark_value(target))
-    return I.merge_current(target, D.latest_product_state(batch))
+    return I.merge_current(target, sinks.materialize(spark, D.latest_product_state(batch), "staging-batch"))
 
 
 def dedup_staging(spark: SparkSession, folder: str) -> DataFrame:

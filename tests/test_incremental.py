@@ -132,3 +132,25 @@ def test_input_order_and_partitioning_do_not_matter(spark, sf01):
     a = stage_listings(raw, chart(spark, sf01))
     b = stage_listings(raw.repartition(13).orderBy(F.rand(5)), chart(spark, sf01))
     assert Counter(a.collect()) == Counter(b.collect())
+
+
+def test_upsert_with_a_hot_key_and_null_keys_matches_brute_force(spark):
+    from collections import Counter
+
+    # made-up rows: key ("H", 1) fills a third of the target, and NULL keys are common
+    target = ([("H", 1, f"old{i}") for i in range(40)] + [(None, 1, f"n{i}") for i in range(30)]
+              + [("A", i, "a") for i in range(50)])
+    batch = [("H", 1, "new"), ("A", 3, "a3"), ("B", 7, "b7"), (None, 1, "nb"), ("A", None, "an")]
+    schema = "k1 string, k2 int, v string"
+    got = merge_upsert(spark.createDataFrame(target, schema), spark.createDataFrame(batch, schema),
+                       ["k1", "k2"])
+
+    def brute():
+        by_key = {(r[0], r[1]): r for r in batch if r[0] is not None and r[1] is not None}
+        out = [by_key.get((t[0], t[1]), t) if t[0] is not None and t[1] is not None else t for t in target]
+        known = {(t[0], t[1]) for t in target}
+        return out + [r for r in batch if r[0] is None or r[1] is None or (r[0], r[1]) not in known]
+
+    assert Counter(tuple(r) for r in got.collect()) == Counter(brute())
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in text and "LeftOuter" in text and "LeftAnti" in text
