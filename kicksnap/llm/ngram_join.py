@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -152,18 +151,22 @@ def tree_join(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def join_trees(table: pa.Table, n: int, percent: int) -> pa.Table:
-    """Links (a, b) that connect the linked sets of every tree in ``table``."""
-    table = table.sort_by([("tree", "ascending"), ("set_key", "ascending")])
-    data, starts = flat.column(table["text"])
-    sets = []
-    for a, b in flat.slices(starts):
-        grams, at = ngram_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], n)
-        sets += [grams[x:y] for x, y in zip(at[:-1], at[1:])]
-    tree, key = np.asarray(table["tree"]), np.asarray(table["set_key"])
-    cuts = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))
-    root = np.concatenate([key[a:b][tree_join(sets[a:b], percent)] for a, b in zip(cuts, np.append(cuts[1:], len(tree)))])
-    return pa.table({"a": key, "b": root}).filter(pa.array(key != root))
+def tree_links(n: int, percent: int):
+    """A function from a table of trees to links (a, b) that connect the linked sets of every tree."""
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("tree", "ascending"), ("set_key", "ascending")])
+        data, starts = flat.column(table["text"])
+        sets = []
+        for a, b in flat.slices(starts):
+            grams, at = ngram_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], n)
+            sets += [grams[x:y] for x, y in zip(at[:-1], at[1:])]
+        tree, key = np.asarray(table["tree"]), np.asarray(table["set_key"])
+        cuts = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))
+        root = np.concatenate([key[a:b][tree_join(sets[a:b], percent)] for a, b in zip(cuts, np.append(cuts[1:], len(tree)))])
+        return pa.table({"a": key, "b": root}).filter(pa.array(key != root))
+
+    return link
 
 
 def set_links(docs: DataFrame, placed: DataFrame, n: int, percent: int) -> DataFrame:
@@ -172,7 +175,7 @@ def set_links(docs: DataFrame, placed: DataFrame, n: int, percent: int) -> DataF
     placed = placed.select("set_key", "tree", *(F.col(f"example.{c}").alias(c) for c in DOC))
     with_text = docs.join(placed, same(docs, placed, DOC)).select("tree", "set_key", "text")
     grouped = with_text.groupBy(F.pmod(F.xxhash64("tree"), F.lit(tasks)))
-    return stored(grouped.applyInArrow(partial(join_trees, n=n, percent=percent), "a long, b long"), "set-links")
+    return stored(grouped.applyInArrow(tree_links(n, percent), "a long, b long"), "set-links")
 
 
 def similar_sets(docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
@@ -232,8 +235,8 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = PERCENT) -> DataF
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies: the first by doc_id, whole and unchanged."""
     linked = link_documents(docs, n, percent)
-    group = F.when(F.col("n_shingles") > 0, F.struct(F.lit(None).cast("long"), F.lit(None).cast("int"), "component_id")).otherwise(F.struct(*DOC, "component_id"))
-    first = linked.groupBy(group.alias("group")).agg(F.min(F.struct(*DOC)).alias("first")).select("first.*")
+    own = [F.when(F.col("n_shingles") == 0, F.col(c)).alias(f"own_{c}") for c in DOC]
+    first = linked.groupBy("component_id", *own).agg(F.min(F.struct(*DOC)).alias("first")).select("first.*")
     first = stored(first, "first-of-each")
     keyed = docs.withColumn("version", F.hash("text"))
     kept = keyed.join(first, same(keyed, first, DOC)).select(*(keyed[c] for c in keyed.columns))

@@ -4,20 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kicksnap.llm import graph_dedup, suffix_dedup
+from kicksnap.llm import graph_dedup, language_id, length_packing, ngram_join, source_mix, suffix_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice or more."""
     out = suffix_dedup.remove_repeats(documents(spark, folder), 200, with_text=False)
     return out.selectExpr("doc_id", "n_units as n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by models learned from four fifths of them."""
+    return language_id.identify(documents(spark, folder)).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def graph_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur twice or more."""
     out = graph_dedup.remove_repeats(documents(spark, folder), 35, with_text=False)
     return out.selectExpr("doc_id", "n_units as n_words", "n_removed", "kept_sha256")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of sources weighted 5, 2, 1 takes of each document."""
+    return source_mix.mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def ngram_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.link_documents(documents(spark, folder), 3, 90).select("doc_id", "n_shingles", "component_id")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document's tokens in training sequences of 2048 tokens."""
+    return length_packing.pack_documents(documents(spark, folder)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
