@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kicksnap.llm import graph_dedup, language_id, length_packing, ngram_join, source_mix, suffix_dedup
+from kicksnap.llm import graph_dedup, language_id, lattice_links, length_packing, linked_shards, nearest, ngram_join, source_mix, suffix_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +47,19 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document's tokens in training sequences of 2048 tokens."""
     return length_packing.pack_documents(documents(spark, folder)).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label and a cosine of 0.93 or more, as components."""
+    return lattice_links.link_vectors(embeddings(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, by inner product."""
+    return nearest.nearest(embeddings(spark, folder), "vec_id % 20 = 0", 20)
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of equal document counts that keep equal texts together."""
+    out = linked_shards.shard_documents(documents(spark, folder), 8)
+    return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

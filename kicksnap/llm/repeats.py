@@ -113,10 +113,12 @@ def joined_words(text: np.ndarray, first: np.ndarray, end: np.ndarray) -> bytes:
 def cut_spans(docs: DataFrame, spans: DataFrame, by_word: bool, with_text: bool) -> DataFrame:
     """Remove every span from its document.
 
-    Returns doc_id, version, n_units (bytes or words), n_removed, n_spans (maximal removed runs),
-    kept_sha256 and, if asked for, kept_text.  Kept words are joined by one blank.  Bytes of a
-    character that was cut in two are left out of kept_text, but count in the digest.
+    Returns the columns of ``docs`` but for text, n_units (bytes or words), n_removed, n_spans (maximal
+    removed runs), kept_sha256 and, if asked for, kept_text.  Kept words are joined by one blank.  Bytes
+    of a character that was cut in two are left out of kept_text, but count in the digest.
     """
+    keys = docs.drop("text")
+    added = ["n_units", "n_removed", "n_spans", "kept_sha256", "kept_text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, starts in flat.text_slices(batches, "text"):
@@ -140,11 +142,13 @@ def cut_spans(docs: DataFrame, spans: DataFrame, by_word: bool, with_text: bool)
                 rows.append((n, np.count_nonzero(gone), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
             n, gone, runs, digest, kept = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), *(pa.array(x, pa.int64()) for x in (n, gone, runs)), pa.array(digest), pa.array(kept, pa.string())],
-                [*DOC, "n_units", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                [*(batch.column(c) for c in names), *(pa.array(x, pa.int64()) for x in (n, gone, runs)), pa.array(digest), pa.array(kept, pa.string())],
+                [*names, *added])
 
-    return with_lists(docs, spans, ["start", "stop"], "left").mapInArrow(
-        cut, "doc_id long, version int, n_units long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    names, schema = keys.columns, keys.schema
+    for name, kind in zip(added, ["long", "long", "long", "string", "string"]):
+        schema = schema.add(name, kind)
+    return with_lists(docs, spans, ["start", "stop"], "left").mapInArrow(cut, schema)
 
 
 def repeats(docs: DataFrame, units: Units, window: int, gram: int, name: str) -> DataFrame:

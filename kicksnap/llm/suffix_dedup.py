@@ -191,3 +191,14 @@ def remove_repeats(docs: DataFrame, window: int = 200, with_text: bool = True) -
     """
     docs = repeats.versioned(docs)
     return repeats.cut_spans(docs, repeated_spans(docs, window), by_word=False, with_text=with_text)
+
+
+def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
+    """``docs`` with ``text`` rid of every ``window``-byte string that occurs elsewhere.
+
+    All rows and other columns stay as they are; a null text becomes an empty one.
+    """
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text", others)
+    cut = repeats.cut_spans(rows, repeated_spans(repeats.versioned(docs), window), by_word=False, with_text=True)
+    return cut.select(*(F.col("kept_text").alias(c) if c == "text" else F.col(f"others.{c}") for c in docs.columns))

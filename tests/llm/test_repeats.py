@@ -42,3 +42,12 @@ def test_repeated_rows_null_ids_and_empty_table(spark, operator):
     got = sorted((r.doc_id or 0, r.n_units > 0, r.kept_text) for r in operator.remove_repeats(docs).collect())
     assert got == [(0, True, ""), (1, True, ""), (1, True, ""), (2, False, ""), (2, True, "short")]
     assert operator.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_without_repeats_keep_their_columns(spark):
+    same = "é" * 150
+    rows = [(1, f"one {same}", "x", 5), (2, f"{same} two", None, 6), (2, f"{same} two", None, 7), (3, None, "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, version string, of int")
+    out = suffix_dedup.without_repeats(docs)
+    assert out.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.of or 0) for r in out.collect()) == [(1, "one ", 5), (2, "", 6), (2, "", 7), (3, "", 0)]
