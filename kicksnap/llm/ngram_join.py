@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kicksnap.llm import flat
 from kicksnap.llm.components import connected_components
 from kicksnap.llm.repeats import DOC, versioned
-from kicksnap.llm.work import same, stored
+from kicksnap.llm.work import same, stored, with_partner
 
 PERCENT = 90
 MISS = 1e-9
@@ -173,6 +173,7 @@ def set_links(docs: DataFrame, placed: DataFrame, n: int, percent: int) -> DataF
     """Fetch the text of each set in ``placed`` (set_key, example, tree) and join every tree."""
     tasks = placed.count() // TREE_SETS + 1
     placed = placed.select("set_key", "tree", *(F.col(f"example.{c}").alias(c) for c in DOC))
+    docs = with_partner(docs, placed, DOC)
     with_text = docs.join(placed, same(docs, placed, DOC)).select("tree", "set_key", "text")
     grouped = with_text.groupBy(F.pmod(F.xxhash64("tree"), F.lit(tasks)))
     return stored(grouped.applyInArrow(tree_links(n, percent), "a long, b long"), "set-links")

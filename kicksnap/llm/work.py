@@ -23,6 +23,20 @@ def same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(Column.__and__, (left[k].eqNullSafe(right[k]) for k in keys))
 
 
+def with_partner(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``, and few more; a join can then tell exactly.
+
+    Marks the hashes of the keys in bitmaps of 8 MB together, whatever the size of ``others``, so they
+    can be sent to all tasks.  Long rows without a partner are then not shuffled for the join.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(1 << 26))
+    number, bit = F.bitmap_bucket_number("_place"), F.bitmap_bit_position("_place")
+    maps = others.select(place.alias("_place")).groupBy(number.alias("_number")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    marked = rows.withColumn("_place", place).join(F.broadcast(maps), number == F.col("_number"))
+    byte = F.conv(F.hex(F.substring("_bits", F.expr("int(bitmap_bit_position(_place) div 8) + 1"), F.lit(1))), 16, 10).cast("int")
+    return marked.where(F.expr("1 << int(bitmap_bit_position(_place) % 8)").bitwiseAND(byte) != 0).select(*rows.columns)
+
+
 def running_total(df: DataFrame, by: list[str], order: list[str], value: str, out: str, buckets: int = 1024) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``by`` that stand earlier.
 
