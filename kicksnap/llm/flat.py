@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _ODD = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _MASK = (1 << 64) - 1
@@ -71,9 +71,10 @@ def slices(starts: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, i
 def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each batch in slices of bounded size, with the bytes and row starts of its text column."""
     for batch in batches:
-        data, starts = column(batch.column(text))
-        for a, b in slices(starts):
-            yield batch.slice(a, b - a), data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0)
+        for a, b in slices(np.concatenate([[0], np.cumsum(np.asarray(sizes), dtype=np.int64)])):
+            part = batch.slice(a, b - a)
+            yield part, *column(part.column(text))
 
 
 def prefix_sums(codes: np.ndarray) -> np.ndarray:

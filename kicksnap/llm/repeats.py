@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kicksnap.llm import flat
-from kicksnap.llm.work import same, stored
+from kicksnap.llm.work import same, stored, with_partner
 
 DOC = ["doc_id", "version"]
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -81,6 +81,8 @@ def whole_spans(judged: DataFrame, window: int) -> DataFrame:
 def with_lists(docs: DataFrame, rows: DataFrame, fields: list[str], how: str) -> DataFrame:
     """``docs`` with the ``rows`` of each as a list ``of`` structs; a list is no longer than its text."""
     lists = rows.groupBy(*DOC).agg(F.collect_set(F.struct(*fields)).alias("of"))
+    if how == "inner":
+        docs = with_partner(docs, rows, DOC)
     return docs.join(lists, same(docs, lists, DOC), how).select(*(docs[c] for c in docs.columns), "of")
 
 
