@@ -11,6 +11,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from kicksnap.llm.work import running_total, stored
 
 LENGTH = 2048
 MOST_WORDS = 1 << 20
-"""Distinct words whose ids a task remembers before it starts anew."""
+"""Distinct words whose ids a Python worker remembers before it starts anew."""
 PIECE = ["doc_id", "version", "piece", "start", "length", "ids_crc32"]
 
 
@@ -46,9 +47,8 @@ class WordIds:
         place = np.arange(len(ids)) + len(self.starts) - 1
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, *(np.asarray(i, np.uint32) for i in ids)])
-        known, place = np.concatenate([self.known, hashes]), np.concatenate([self.place, place])
-        order = np.argsort(known)
-        self.known, self.place = known[order], place[order]
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place)
 
     def of_rows(self, data: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every row, each row closed by ``end_id``, and where rows start in them."""
@@ -57,7 +57,8 @@ class WordIds:
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MOST_WORDS:
             self.forget()
-        fresh = ~np.isin(distinct, self.known)
+        at = np.searchsorted(self.known, distinct)
+        fresh = np.append(self.known, np.uint64(0))[at] != distinct
         if fresh.any():
             at = example[fresh]
             self.learn(distinct[fresh], [data[a:b].tobytes().decode() for a, b in zip(first[at].tolist(), end[at].tolist())])
@@ -73,11 +74,17 @@ class WordIds:
         return out, row_at
 
 
+@lru_cache(maxsize=1)
+def word_ids(file: str) -> WordIds:
+    """One store of word ids for all tasks that a Python worker runs."""
+    return WordIds(file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Each document's ids, closed by ``end_id`` and cut after every ``length`` of them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         for batch, data, starts in flat.text_slices(batches, "text"):
             ids, row_at = words.of_rows(data, starts, end_id)
             pieces = -(-np.diff(row_at) // length)
