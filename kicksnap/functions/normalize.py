@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kicksnap.functions.variant import strict_json
 from kicksnap.rules import INTENDED, Rules
 
 KIDS_CATEGORIES = ("older-kids-shoes", "little-kids-shoes", "baby-toddlers-shoes")
@@ -62,7 +63,7 @@ def parse_gender(gender_raw="gender") -> Column:
     """A strict JSON array gives its elements as text; any other non-NULL text a one-element list."""
     g = _c(gender_raw)
     # Only text that can be a JSON array is parsed; plain words skip the parser entirely.
-    maybe_array = F.when(g.rlike(r"^\s*\["), F.try_parse_json(g))
+    maybe_array = F.when(g.rlike(r"^\s*\["), strict_json(g))
     as_array = F.try_variant_get(maybe_array, "$", "array<string>")
     return F.coalesce(as_array, F.when(g.isNotNull(), F.array(g)))
 

@@ -11,11 +11,22 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strict_json(text) -> Column:
+    """The text as a variant if all of it is one JSON value, else NULL.
+
+    Spark's parser stops after the first value.  Inside an array that goes on, anything that follows
+    the value breaks the array or changes its length."""
+    end = "\u241f end"
+    inside = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{end}"]')))
+    whole = (F.try_variant_get(inside, "$[1]", "string") == end) & F.try_variant_get(inside, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(inside, "$[0]", "variant"))
+
+
 def parse_extra(extra_raw="extra") -> Column:
     """Strict JSON as a variant; NULL, empty or malformed text becomes the empty object."""
     x = _c(extra_raw)
     # Empty text is common and never JSON; skip the parser for it.
-    return F.coalesce(F.when(x != "", F.try_parse_json(x)), F.parse_json(F.lit("{}")))
+    return F.coalesce(F.when(x != "", strict_json(x)), F.parse_json(F.lit("{}")))
 
 
 def json_kind(v) -> Column:
@@ -45,7 +56,7 @@ def nested_sizes(v) -> Column:
     """`sizes` inside JSON text held under the key `extra`, when that text is an object."""
     inner = F.try_variant_get(_c(v), "$.extra", "variant")
     text = F.when(F.schema_of_variant(inner) == "STRING", F.try_variant_get(inner, "$", "string"))
-    return F.try_variant_get(F.try_parse_json(text), "$.sizes", "variant")
+    return F.try_variant_get(strict_json(text), "$.sizes", "variant")
 
 
 def size_source(v) -> Column:

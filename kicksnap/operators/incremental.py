@@ -103,11 +103,6 @@ def touched_days(batch: DataFrame) -> DataFrame:
     return batch.select("year", "month", "day").distinct()
 
 
-# Most distinct days turned into a literal partition filter.  Past it (only a malformed batch
-# has that many days) the days become a semi-join whose strategy AQE picks from their real size.
-MAX_LITERAL_DAYS = 10_000
-
-
 def _day_predicate(y, m, d) -> F.Column:
     def eq(name, v):
         return F.col(name).isNull() if v is None else F.col(name) == F.lit(v)
@@ -120,11 +115,7 @@ def rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
 
     The days are collected (one small job) and become a literal filter on the partition
     columns, so only those day folders are listed and read."""
-    found = days.distinct().limit(MAX_LITERAL_DAYS + 1).collect()
-    if len(found) > MAX_LITERAL_DAYS:
-        cond = (table["year"].eqNullSafe(days["year"]) & table["month"].eqNullSafe(days["month"])
-                & table["day"].eqNullSafe(days["day"]))
-        return table.join(days, cond, "left_semi")
+    found = days.distinct().collect()
     if not found:
         return table.limit(0)
     pred = reduce(lambda a, b: a | b, [_day_predicate(r["year"], r["month"], r["day"]) for r in found])

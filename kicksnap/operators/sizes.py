@@ -2,10 +2,9 @@
 collection per product-day and attachment back to the product rows.
 
 Two plans compute the same sizes.  ``attach_sizes_inline`` joins each listing to its size
-group's chart (three rows, broadcast after a size check) and converts every entry inside the row:
-no explode and no extra shuffle.  ``attach_sizes_exploded`` explodes entries, joins the chart,
-regroups per product-day and joins back; it is the plan used when the chart is too large to
-broadcast, and the per-label reports use its pieces.
+group's chart (three rows) and converts every entry inside the row: no explode and no extra
+shuffle.  Staging uses it.  ``attach_sizes_exploded`` explodes entries, joins the chart, regroups
+per product-day and joins back; the per-label reports use its pieces.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from kicksnap.operators.dedup import preferred_chart_rows
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.sources.sinks import materialize
 
-# Largest chart, in rows, that is broadcast to every task; beyond it the exploded plan runs.
-MAX_BROADCAST_CHART_ROWS = 100_000
-
 CHART_ELEMENT = "struct<us:string,uk:double,eu:double,cm:double,uk_d:decimal(18,6),eu_d:decimal(18,6),cm_d:decimal(18,6)>"
 
 
@@ -42,18 +38,11 @@ def chart_by_group(chart: DataFrame) -> DataFrame:
     )
 
 
-def chart_fits_broadcast(chart: DataFrame, limit: int = MAX_BROADCAST_CHART_ROWS) -> bool:
-    """True when the chart has at most ``limit`` rows (one small job over the chart only)."""
-    return chart.limit(limit + 1).count() <= limit
-
-
-def with_group_chart(df: DataFrame, chart: DataFrame, grp: str = "grp", broadcast: bool = True) -> DataFrame:
+def with_group_chart(df: DataFrame, chart: DataFrame, grp: str = "grp") -> DataFrame:
     """Attach the chart array of each row's size group (empty when the group has no rows).
 
-    ``broadcast`` is for charts whose size was checked; otherwise Spark picks the join."""
+    Spark picks the join by the chart's size."""
     groups = chart_by_group(chart).withColumnRenamed("grp", "__chart_grp")
-    if broadcast:
-        groups = F.broadcast(groups)
     joined = df.join(groups, df[grp] == groups["__chart_grp"], "left").drop("__chart_grp")
     return joined.withColumn("chart", F.coalesce("chart", F.array().cast(f"array<{CHART_ELEMENT}>")))
 
@@ -69,10 +58,9 @@ def size_rows(products: DataFrame) -> DataFrame:
     return exploded.withColumn("label", size_label("entry")).drop("entry")
 
 
-def convert_triples(triples: DataFrame, chart: DataFrame, rules: Rules = INTENDED,
-                    broadcast: bool = True) -> DataFrame:
+def convert_triples(triples: DataFrame, chart: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """For distinct (label, brand, grp) rows: ``us_sizes`` array<string> (empty when none)."""
-    analysed = S.analyse_labels(with_group_chart(triples, chart, broadcast=broadcast), "label", "brand", rules)
+    analysed = S.analyse_labels(with_group_chart(triples, chart), "label", "brand", rules)
     return analysed.withColumn("us_sizes", S.convert_analysed("a", "chart", rules)).drop("chart", "a")
 
 
@@ -103,7 +91,7 @@ def attach_sizes_inline(products: DataFrame, chart: DataFrame, rules: Rules = IN
 
 
 def attach_sizes_exploded(products: DataFrame, chart: DataFrame, rules: Rules = INTENDED,
-                          broadcast: bool = False, reuse_products: bool = True) -> DataFrame:
+                          reuse_products: bool = True) -> DataFrame:
     """Add ``sizes`` by exploding entries, converting, regrouping per (dwid, id) and joining back.
 
     The products feed both the explode and the final join.  With ``reuse_products`` (the default)
@@ -113,16 +101,9 @@ def attach_sizes_exploded(products: DataFrame, chart: DataFrame, rules: Rules =
         products = materialize(products.sparkSession, products, "size-products")
     rows = size_rows(products).where(F.col("label").isNotNull())
     triples = rows.select("label", F.col("brand_norm").alias("brand"), "grp").distinct()
-    converted = convert_triples(triples, chart, rules, broadcast=broadcast)
+    converted = convert_triples(triples, chart, rules)
     joined = rows.join(converted, (rows["label"] == converted["label"])
                        & rows["brand_norm"].eqNullSafe(converted["brand"])
                        & (rows["grp"] == converted["grp"]), "inner")
     flat = joined.select(rows["dwid"], rows["id"], F.explode("us_sizes").alias("us_size"))
     return attach_sizes(products, collect_sizes(flat))
-
-
-def add_sizes(products: DataFrame, chart: DataFrame, rules: Rules = INTENDED) -> DataFrame:
-    """Inline plan when the chart is small enough to broadcast, otherwise the exploded plan."""
-    if chart_fits_broadcast(chart):
-        return attach_sizes_inline(products, chart, rules)
-    return attach_sizes_exploded(products, chart, rules)

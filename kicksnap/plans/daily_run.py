@@ -21,7 +21,7 @@ from kicksnap.plans.staging import stage_listings
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.schemas import PARTITION_COLUMNS
 from kicksnap.sources.folders import path_exists
-from kicksnap.sources.sinks import materialize, stage_then_commit, write_full, write_touched_partitions
+from kicksnap.sources.sinks import clear_partition, materialize, stage_then_commit, write_full, write_touched_partitions
 from kicksnap.sources.tables import read_fact, read_staging
 
 STAGING_TABLE = "stg_product_shoes"
@@ -84,43 +84,41 @@ def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None
     return daily_fact(staging, keys_unique=keys_unique)
 
 
-def dwid_days(source: DataFrame) -> DataFrame:
-    """(year, month, day) named by the date at the end of each snapshot key."""
-    d = F.try_to_date(F.substring("dwid", -8, 8), "yyyyMMdd")
-    return source.where(F.col("dwid").isNotNull()).select(
-        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")).where("year IS NOT NULL")
-
-
-def undated_partitions(existing: DataFrame) -> DataFrame:
-    """Stored partitions with a NULL date part (read from partition values only)."""
-    null_part = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull()
-    return existing.where(null_part).select("year", "month", "day").distinct()
+def matching_days(existing: DataFrame, source: DataFrame) -> DataFrame:
+    """Days of the stored rows that ``source`` replaces; reads the key and partition columns only."""
+    keys = source.select("id", "dwid").distinct()
+    return touched_days(existing.join(keys, ["id", "dwid"], "left_semi"))
 
 
 def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> None:
-    """Upsert fact rows on (id, dwid), rewriting only the day partitions the merge can touch.
-
-    A stored row matched by a source key has the same dwid, and a stored row sits in the day its
-    dwid names (both come from one scrape day) or in a partition with a NULL date part.  So the
-    touched set is the source's days, the days its dwids name and the undated partitions; none of
-    it needs a pass over the rest of the fact."""
+    """Upsert fact rows on (id, dwid), rewriting only the day partitions that hold or get a row of
+    ``source``.  A row may move to another day; a partition that loses all its rows is emptied."""
     existing = read_fact(spark, fact_path)
     source = materialize(spark, source, "fact-source")
-    days = (touched_days(source).unionByName(dwid_days(source)).unionByName(undated_partitions(existing))
-            .distinct())
+    days = materialize(spark, touched_days(source).unionByName(matching_days(existing, source)).distinct(), "fact-days")
     merged = merge_upsert(rows_of_days(existing, days), source, ["id", "dwid"], check=False)
-    stage_then_commit(spark, merged, fact_path, touched_only=True)
+    merged = materialize(spark, merged, "fact-merged")
+    write_touched_partitions(merged, fact_path)
+    left = touched_days(merged)
+    gone = days.join(left, [days[c].eqNullSafe(left[c]) for c in PARTITION_COLUMNS], "left_anti").select(*PARTITION_COLUMNS)
+    for day in gone.collect():
+        clear_partition(spark, fact_path, merged.schema, day)
 
 
 def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: str,
-                          year=None, month=None, day=None, keys_unique: bool = False) -> None:
-    """Incremental fact run from stored staging (also the recovery after a failed run)."""
-    fact_mark = mark_value(read_fact(spark, fact_path))
+                          year=None, month=None, day=None, keys_unique: bool = False, all_days: bool = False) -> None:
+    """Incremental fact run from stored staging (also the recovery after a failed run).
+
+    Merges the given day, or the days from the fact's latest on.  With ``all_days``, or a date of
+    which only some parts are given, it merges all of staging, so corrections to older days arrive."""
+    some = [p is not None for p in (year, month, day)]
+    whole = all_days or (any(some) and not all(some))
+    fact_mark = None if whole else mark_value(read_fact(spark, fact_path))
     merge_into_fact(spark, fact_source(staging, fact_mark, year, month, day, keys_unique), fact_path)
 
 
 def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str, rules: Rules = INTENDED,
-              full_refresh: bool = False, year=None, month=None, day=None) -> DataFrame:
+              full_refresh: bool = False, year=None, month=None, day=None, all_days: bool = False) -> DataFrame:
     """Run staging, the fact and the checks; returns the quality report."""
     paths = TablePaths(root)
     first = full_refresh or not table_exists(spark, paths.staging)
@@ -134,5 +132,5 @@ def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str,
     if first or not table_exists(spark, paths.fact):
         write_full(daily_fact(staging, keys_unique=unique), paths.fact, PARTITION_COLUMNS)
     else:
-        bring_fact_up_to_date(spark, staging, paths.fact, year, month, day)
+        bring_fact_up_to_date(spark, staging, paths.fact, year, month, day, all_days=all_days)
     return quality_report(read_staging(spark, paths.staging), read_fact(spark, paths.fact))

@@ -8,6 +8,7 @@ shuffle of the whole table is needed.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +17,23 @@ from pyspark.sql import functions as F
 from kicksnap.functions.variant import set_sizes
 from kicksnap.operators.dedup import date_rank_desc, keep_first, latest_per_day
 from kicksnap.operators.listing import filter_priced, with_attributes
-from kicksnap.operators.sizes import add_sizes
+from kicksnap.operators.sizes import attach_sizes_inline
 from kicksnap.rules import INTENDED, Rules
 
 
 def mark_to_start(mark: int) -> dt.datetime | None:
-    """First timestamp strictly after the day ``mark`` (yyyymmdd); None for 0."""
+    """Midnight of the first real day whose yyyymmdd lies above ``mark``; None for 0.
+
+    A stored mark need not be a date (20240230), as date parts are stored as they came."""
     if not mark:
         return None
-    day = dt.date(mark // 10000, mark // 100 % 100, mark % 100)
-    start = day + dt.timedelta(days=1)
-    return dt.datetime(start.year, start.month, start.day)
+    year, month, day = mark // 10000, mark // 100 % 100, mark % 100
+    if year < 1:
+        return dt.datetime(1, 1, 1)
+    if 1 <= month <= 12 and year <= 9999 and day < calendar.monthrange(year, month)[1]:
+        return dt.datetime(year, month, day + 1)
+    year, month = (year + 1, 1) if month >= 12 else (year, month + 1)
+    return dt.datetime(year, month, 1) if year <= 9999 else dt.datetime.max
 
 
 def only_new_days(raw: DataFrame, mark: int | None) -> DataFrame:
@@ -38,7 +45,7 @@ def only_new_days(raw: DataFrame, mark: int | None) -> DataFrame:
     start = mark_to_start(mark)
     if start is None:
         return raw.where(F.col("loaded_at").isNotNull())
-    return raw.where(F.col("loaded_at") >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    return raw.where(F.col("loaded_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def product_days(raw: DataFrame) -> DataFrame:
@@ -78,4 +85,4 @@ def stage_listings(raw: DataFrame, chart: DataFrame, rules: Rules = INTENDED, ma
     new = only_new_days(raw, mark)
     keyed = filter_priced(product_days(new.where(has_key_parts(new))))
     unkeyed = collapse_unkeyed(filter_priced(product_days(new.where(~has_key_parts(new)))))
-    return to_staging_columns(add_sizes(keyed.unionByName(unkeyed), chart, rules))
+    return to_staging_columns(attach_sizes_inline(keyed.unionByName(unkeyed), chart, rules))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kicksnap.schemas import PARTITION_COLUMNS
 from kicksnap.session import new_work_dir
@@ -50,6 +51,17 @@ def stage_then_commit(spark: SparkSession, df: DataFrame, target: str, *, touche
         write_full(staged, target, partition_by)
 
 
+def clear_partition(spark: SparkSession, target: str, schema: StructType, values: Sequence[int | None],
+                    partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
+    """Overwrite one partition of ``target`` with no rows, so that it holds no data file.
+
+    Replacing touched partitions leaves alone those that the new data has no row for."""
+    names = (f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values))
+    nothing = spark.createDataFrame([], schema)
+    (nothing.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet("/".join([target.rstrip("/"), *names])))
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared folder and read it back, cutting its lineage.
 

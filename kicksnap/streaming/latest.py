@@ -4,9 +4,7 @@ The state of the aggregation is, per (trimmed id, day), the maximum of
 ``struct(loaded_at, url IS NULL, url, <other columns>)`` -- the same row the batch job keeps --
 so arrival order and batch split never change the result and no watermark drops late scrapes.
 That keeps one state entry per product-day for the life of the query (held in RocksDB by
-``build_session``).  A deployment that can drop very late scrapes passes ``late_limit`` (for
-example ``"7 days"``): the day becomes the event time, Spark evicts the state of days older than
-the newest day seen minus the limit, and scrapes arriving for those days are dropped.
+``build_session``).
 Each micro-batch's updated keys are written by ``foreachBatch`` into ``<out>/batch=<id>``,
 replacing that folder, so a batch replayed after a restart rewrites the same files.  Readers take,
 per key, the row of the highest batch.
@@ -44,20 +42,10 @@ def read_scrape_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     return reader.parquet(folder)
 
 
-def latest_state(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
-    """Streaming aggregate: one row per (id, day) with the latest scrape's columns.
-
-    With ``late_limit`` the state of days older than the watermark is evicted (see above)."""
-    latest = latest_scrape_struct().alias("s")
-    if late_limit is None:
-        keyed = stream.select(trim_id("id").alias("id"), snapshot_day("loaded_at").alias("day"), latest)
-        agg = keyed.groupBy("id", "day").agg(F.max("s").alias("s"))
-    else:
-        # midnight of the scrape's date as the event time; to_date turns it back into that date
-        keyed = stream.select(trim_id("id").alias("id"),
-                              snapshot_day("loaded_at").cast("timestamp").alias("day_start"), latest)
-        agg = keyed.withWatermark("day_start", late_limit).groupBy("id", "day_start") \
-            .agg(F.max("s").alias("s")).withColumn("day", F.to_date("day_start"))
+def latest_state(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: one row per (id, day) with the latest scrape's columns."""
+    keyed = stream.select(trim_id("id").alias("id"), snapshot_day("loaded_at").alias("day"), latest_scrape_struct().alias("s"))
+    agg = keyed.groupBy("id", "day").agg(F.max("s").alias("s"))
     return agg.select("id", "day", *[F.col(f"s.{c}").alias(c) for c in RAW_COLUMNS if c != "id"])
 
 
@@ -124,10 +112,9 @@ def compact_batches(spark: SparkSession, out: str, keys=("id", "day")) -> int |
 
 
 def run_latest_scrapes(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                       late_limit: str | None = None) -> DataFrame:
+                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every scrape file available now, then return the latest scrape per product-day."""
     stream = read_scrape_stream(spark, folder, file_glob, max_files_per_trigger)
-    query = start_batches(latest_state(stream, late_limit), out, checkpoint)
+    query = start_batches(latest_state(stream), out, checkpoint)
     query.awaitTermination()
     return read_latest_batches(spark, out).select(*LATEST_COLUMNS)

@@ -41,25 +41,7 @@ def test_stream_staging_matches_batch_staging(spark, odd):
     assert got.where("dwid IS NULL").count() == want.where("dwid IS NULL").count()
 
 
-def test_late_limit_evicts_old_days_and_drops_their_late_scrapes(spark):
-    from tests.rows import scrape, scrapes_df
-
-    landing = new_work_dir(spark, "test-landing-late")
-    work = new_work_dir(spark, "test-stream-late")
-    scrapes_df(spark, [scrape("A1", "2024-01-01 10:00:00", price=10.0),
-                       scrape("A1", "2024-01-10 10:00:00", price=20.0),
-                       scrape("B2", "2024-01-09 08:00:00", price=30.0)]).write.mode("append").parquet(landing)
-    run_latest_scrapes(spark, landing, f"{work}/out", f"{work}/ck", late_limit="2 days")
-    # later scrapes: one for a day long behind the newest day, two inside the limit
-    scrapes_df(spark, [scrape("A1", "2024-01-01 12:00:00", price=11.0),
-                       scrape("A1", "2024-01-10 12:00:00", price=21.0),
-                       scrape("B2", "2024-01-09 09:00:00", price=31.0)]).write.mode("append").parquet(landing)
-    got = run_latest_scrapes(spark, landing, f"{work}/out", f"{work}/ck", late_limit="2 days")
-    prices = {(r["id"], str(r["day"])): r["price_sale"] for r in got.collect()}
-    assert prices == {("A1", "2024-01-01"): 10.0, ("A1", "2024-01-10"): 21.0, ("B2", "2024-01-09"): 31.0}
-
-
-def test_without_late_limit_every_late_scrape_counts(spark):
+def test_every_late_scrape_counts(spark):
     from tests.rows import scrape, scrapes_df
 
     landing = new_work_dir(spark, "test-landing-nolimit")
