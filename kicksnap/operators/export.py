@@ -73,6 +73,13 @@ def requested_days(resolved: DataFrame) -> DataFrame:
     return resolved.where("exported").select("y", "m", "d").distinct().orderBy("y", "m", "d")
 
 
+def rows_of_requested_days(days: DataFrame, fact: DataFrame) -> DataFrame:
+    """Fact rows of any of the given (y, m, d), each row once."""
+    asked = days.select(F.col("y").cast("int").alias("year"), F.col("m").cast("int").alias("month"),
+                        F.col("d").cast("int").alias("day"))
+    return fact.join(asked, ["year", "month", "day"], "left_semi").select(*FACT_COLUMNS)
+
+
 def resolve_parts(run_ts: dt.datetime, year=None, month=None, day=None) -> tuple[str, str, str]:
     """Padded (y, m, d) of one export call: each missing part taken separately from the run start,
     text that is not an integer read as 0."""

@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kicksnap.functions.normalize import date_key
+from kicksnap.schemas import PARTITION_COLUMNS
 
 _T, _S, _HIT = "__t_", "__s_", "__s_present"
 
@@ -103,20 +104,12 @@ def touched_days(batch: DataFrame) -> DataFrame:
     return batch.select("year", "month", "day").distinct()
 
 
-def _day_predicate(y, m, d) -> F.Column:
-    def eq(name, v):
-        return F.col(name).isNull() if v is None else F.col(name) == F.lit(v)
-
-    return eq("year", y) & eq("month", m) & eq("day", d)
-
-
-def rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
+def rows_of_days(table: DataFrame, days: Sequence[Row]) -> DataFrame:
     """Rows of ``table`` in the given days (NULL parts match NULL parts).
 
-    The days are collected (one small job) and become a literal filter on the partition
-    columns, so only those day folders are listed and read."""
-    found = days.distinct().collect()
-    if not found:
-        return table.limit(0)
-    pred = reduce(lambda a, b: a | b, [_day_predicate(r["year"], r["month"], r["day"]) for r in found])
-    return table.where(pred)
+    The days become a literal filter on the partition columns, so only those day folders are
+    listed and read."""
+    def same(day: Row) -> str:
+        return " AND ".join(f"{c} IS NULL" if day[c] is None else f"{c} = {day[c]}" for c in PARTITION_COLUMNS)
+
+    return table.where(" OR ".join(f"({same(day)})" for day in days) or "false")

@@ -2,11 +2,13 @@
 
 Tables live below ``root``: ``stg_product_shoes`` and ``fact_product_shoes``, both Parquet
 partitioned by year, month and day.  The fact is always fed from stored staging, never from the
-in-memory batch, so a run that stops between the two writes is repaired by the next run.
+in-memory batch, so a run that stops between the two writes is repaired by the next run.  A load
+that stops with only some of its days stored is found by its record and done again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,12 @@ from kicksnap.operators.dedup import latest_product_state
 from kicksnap.operators.incremental import mark_value, merge_current, merge_upsert, rows_of_days, touched_days
 from kicksnap.operators.quality import quality_report
 from kicksnap.plans.fact import daily_fact
-from kicksnap.plans.staging import stage_listings
+from kicksnap.plans.staging import late_listings, stage_listings
 from kicksnap.rules import INTENDED, Rules
-from kicksnap.schemas import PARTITION_COLUMNS
+from kicksnap.schemas import PARTITION_COLUMNS, STAGING_COLUMNS
 from kicksnap.sources.folders import path_exists
-from kicksnap.sources.sinks import clear_partition, materialize, stage_then_commit, write_full, write_touched_partitions
+from kicksnap.sources.loads import finish_loads, start_load
+from kicksnap.sources.sinks import append_rows, clear_partition, materialize, stage_then_commit, write_full, write_touched_partitions
 from kicksnap.sources.tables import read_fact, read_staging
 
 STAGING_TABLE = "stg_product_shoes"
@@ -50,19 +53,18 @@ def stage_new_days(spark: SparkSession, raw: DataFrame, chart: DataFrame, stagin
                    rules: Rules = INTENDED) -> DataFrame:
     """Stage only days after the stored staging's mark and merge them into it.
 
-    Keyed by dwid only the new day partitions are rewritten; keyed by (brand, id) the batch is
+    After a load that stopped half-way, its days are staged again.  Keyed by dwid only the day
+    partitions that hold or get a row of the batch are rewritten; keyed by (brand, id) the batch is
     first reduced to one row per key and the whole table is rewritten.  Returns the new batch."""
-    existing = read_staging(spark, staging_path)
-    mark = mark_value(existing)
+    mark = start_load(spark, staging_path, mark_value(read_staging(spark, staging_path)))
     batch = stage_listings(raw, chart, rules, mark=mark)
     if rules.staging_key_is_dwid:
-        # Every batch day lies after the mark, and the mark is the latest fully dated stored day,
-        # so no stored row shares a day (and hence a dwid) with the batch: the upsert on dwid is
-        # an insert of new day partitions, written without reading the table.
-        write_touched_partitions(batch, staging_path)
+        batch = materialize(spark, batch, "staging-batch")
+        merge_days(spark, batch, staging_path, read_staging, ["dwid"], after=mark)
     else:
         batch = materialize(spark, latest_product_state(batch), "staging-batch")
         merge_current_table(spark, batch, staging_path)
+    finish_loads(spark, staging_path)
     return batch
 
 
@@ -84,25 +86,41 @@ def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None
     return daily_fact(staging, keys_unique=keys_unique)
 
 
-def matching_days(existing: DataFrame, source: DataFrame) -> DataFrame:
+def matching_days(existing: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Days of the stored rows that ``source`` replaces; reads the key and partition columns only."""
-    keys = source.select("id", "dwid").distinct()
-    return touched_days(existing.join(keys, ["id", "dwid"], "left_semi"))
+    return touched_days(existing.join(source.select(*keys).distinct(), list(keys), "left_semi"))
+
+
+def merge_days(spark: SparkSession, source: DataFrame, path: str, read: Callable[[SparkSession, str], DataFrame],
+               keys: Sequence[str], after: int | None = None) -> None:
+    """Upsert the stored rows of ``source`` on ``keys``, rewriting only the day partitions that hold
+    or get one of them.  A row may move to another day; a partition that loses all rows is emptied.
+
+    With ``after``, stored rows of later days are what an unfinished load left: ``source`` holds
+    those days whole and takes their place, rows without a key included."""
+    existing = read(spark, path)
+    later = F.lit(False) if after is None else F.coalesce(date_key("year", "month", "day") > F.lit(after), F.lit(False))
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        days = matching_days(stored, source, keys)
+        return days if after is None else days.unionByName(touched_days(stored.where(later))).distinct()
+
+    days = touched_days(source).withColumn("gets_rows", F.lit(True)).unionByName(replaced(existing).withColumn("gets_rows", F.lit(False)))
+    days = days.groupBy(*PARTITION_COLUMNS).agg(F.max("gets_rows").alias("gets_rows")).collect()
+    if not days:
+        return
+    merged = merge_upsert(rows_of_days(existing.where(~later), days), source, keys, check=False)
+    write_touched_partitions(merged, path)
+    # A day that only lost rows is rewritten if some are left; else its replaced rows still stand.
+    lost = [d for d in days if not d["gets_rows"]]
+    if lost:
+        for day in replaced(rows_of_days(read(spark, path), lost)).collect():
+            clear_partition(spark, path, existing.schema, day)
 
 
 def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> None:
-    """Upsert fact rows on (id, dwid), rewriting only the day partitions that hold or get a row of
-    ``source``.  A row may move to another day; a partition that loses all its rows is emptied."""
-    existing = read_fact(spark, fact_path)
-    source = materialize(spark, source, "fact-source")
-    days = materialize(spark, touched_days(source).unionByName(matching_days(existing, source)).distinct(), "fact-days")
-    merged = merge_upsert(rows_of_days(existing, days), source, ["id", "dwid"], check=False)
-    merged = materialize(spark, merged, "fact-merged")
-    write_touched_partitions(merged, fact_path)
-    left = touched_days(merged)
-    gone = days.join(left, [days[c].eqNullSafe(left[c]) for c in PARTITION_COLUMNS], "left_anti").select(*PARTITION_COLUMNS)
-    for day in gone.collect():
-        clear_partition(spark, fact_path, merged.schema, day)
+    """Upsert fact rows on (id, dwid)."""
+    merge_days(spark, materialize(spark, source, "fact-source"), fact_path, read_fact, ["id", "dwid"])
 
 
 def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: str,
@@ -111,10 +129,28 @@ def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: st
 
     Merges the given day, or the days from the fact's latest on.  With ``all_days``, or a date of
     which only some parts are given, it merges all of staging, so corrections to older days arrive."""
-    some = [p is not None for p in (year, month, day)]
-    whole = all_days or (any(some) and not all(some))
-    fact_mark = None if whole else mark_value(read_fact(spark, fact_path))
-    merge_into_fact(spark, fact_source(staging, fact_mark, year, month, day, keys_unique), fact_path)
+    given = [p is not None for p in (year, month, day)]
+    if all(given):
+        merge_into_fact(spark, fact_source(staging, None, year, month, day, keys_unique), fact_path)
+        return
+    own_mark = 0 if all_days or any(given) else mark_value(read_fact(spark, fact_path))
+    fact_mark = start_load(spark, fact_path, own_mark)
+    merge_into_fact(spark, fact_source(staging, fact_mark, keys_unique=keys_unique), fact_path)
+    finish_loads(spark, fact_path)
+
+
+def load_late_rows(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str, rules: Rules = INTENDED) -> DataFrame:
+    """Load product-days that arrived after their day was staged into staging and the fact.
+
+    Returns the rows added, with their ``sizes``.  Product-days already staged stay as they are, and
+    so does the mark.  The fact comes first: until staging holds a row, the next run finds it again,
+    so a run that stops anywhere is completed by another."""
+    paths = TablePaths(root)
+    staging = read_staging(spark, paths.staging)
+    late = materialize(spark, late_listings(raw, chart, staging, mark_value(staging), rules), "late-rows")
+    merge_into_fact(spark, daily_fact(late, keys_unique=True), paths.fact)
+    append_rows(late.select(*STAGING_COLUMNS), paths.staging)
+    return late
 
 
 def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str, rules: Rules = INTENDED,
@@ -122,6 +158,9 @@ def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str,
     """Run staging, the fact and the checks; returns the quality report."""
     paths = TablePaths(root)
     first = full_refresh or not table_exists(spark, paths.staging)
+    if table_exists(spark, paths.fact):
+        # Should this run stop before the fact is written, the next one merges from here on.
+        start_load(spark, paths.fact, 0 if first else mark_value(read_fact(spark, paths.fact)))
     if first:
         write_full(stage_listings(raw, chart, rules), paths.staging, PARTITION_COLUMNS)
     else:

@@ -19,6 +19,7 @@ from kicksnap.operators.dedup import date_rank_desc, keep_first, latest_per_day
 from kicksnap.operators.listing import filter_priced, with_attributes
 from kicksnap.operators.sizes import attach_sizes_inline
 from kicksnap.rules import INTENDED, Rules
+from kicksnap.schemas import STAGING_COLUMNS
 
 
 def mark_to_start(mark: int) -> dt.datetime | None:
@@ -86,3 +87,15 @@ def stage_listings(raw: DataFrame, chart: DataFrame, rules: Rules = INTENDED, ma
     keyed = filter_priced(product_days(new.where(has_key_parts(new))))
     unkeyed = collapse_unkeyed(filter_priced(product_days(new.where(~has_key_parts(new)))))
     return to_staging_columns(attach_sizes_inline(keyed.unionByName(unkeyed), chart, rules))
+
+
+def late_listings(raw: DataFrame, chart: DataFrame, staging: DataFrame, mark: int, rules: Rules = INTENDED) -> DataFrame:
+    """Staging rows, and their ``sizes``, of priced product-days up to ``mark`` that ``staging`` lacks.
+
+    Known product-days drop out before any size is converted."""
+    end = mark_to_start(mark)
+    old = raw.where(F.lit(False) if end is None else F.col("loaded_at") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
+    days = filter_priced(product_days(old.where(has_key_parts(old))))
+    missing = days.join(staging.select("dwid").distinct(), "dwid", "left_anti")
+    rows = to_staging_columns(attach_sizes_inline(missing, chart, rules), keep=["sizes"])
+    return rows.select(*STAGING_COLUMNS, "sizes")

@@ -190,16 +190,19 @@ def export_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_requests(spark: SparkSession, resolved: DataFrame, fact: DataFrame, dest: str) -> list[str]:
-    """One write per distinct requested day, each reading only that day's fact partition;
-    skipped calls are logged.  Returns the folders written.
+    """One folder per distinct requested day; skipped calls are logged.  Returns the folders written.
 
-    Only the distinct days reach the driver (one row per calendar day, however many calls name
-    it); the rows of each day are written by the executors."""
+    The fact is read once, however many days are asked for: their rows are first stored by day, and
+    each folder is then written from its own day.  Only the distinct days reach the driver."""
     E.log_skipped(resolved)
+    days = E.requested_days(resolved)
+    chosen = new_work_dir(spark, "export-days")
+    sinks.write_full(E.rows_of_requested_days(days, fact), chosen, PARTITION_COLUMNS)
+    stored = T.read_fact(spark, chosen)
     written = []
-    for r in E.requested_days(resolved).toLocalIterator():
+    for r in days.toLocalIterator():
         y, m, d = r["y"], r["m"], r["d"]
-        written.append(sinks.write_day_export(E.day_rows(fact, y, m, d), dest, y, m, d))
+        written.append(sinks.write_day_export(E.day_rows(stored, y, m, d), dest, y, m, d))
     return written
 
 
@@ -237,6 +240,16 @@ def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_run(spark, raw_scan(spark, folder), chart(spark, folder), root, INTENDED)
 
 
+def load_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the product-days the incremental runs missed into copies of staging and the fact; the
+    rows added."""
+    root = new_work_dir(spark, "late")
+    paths = R.TablePaths(root)
+    sinks.write_full(staged(spark, folder), paths.staging, PARTITION_COLUMNS)
+    sinks.write_full(facts(spark, folder), paths.fact, PARTITION_COLUMNS)
+    return R.load_late_rows(spark, raw_scan(spark, folder), chart(spark, folder), root)
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their own names --------------
 
 _STAGING_COLS = ("dwid, year, month, day, id, title, subtitle, url, image, price_sale, price_original, "

@@ -30,3 +30,14 @@ def numbered_subfolders(spark: SparkSession, folder: str, name: str) -> list[int
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(child[len(prefix):]))
     return sorted(found)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder``; [] when it does not exist."""
+    fs, hpath = _fs_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()] if fs.exists(hpath) else []
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, False).close()

@@ -16,6 +16,14 @@ from kicksnap.schemas import PARTITION_COLUMNS
 from kicksnap.session import new_work_dir
 
 
+def write_clustered(df: DataFrame, target: str, cluster_by: Sequence[str] = ()) -> None:
+    """Write a new table whose files each hold few values of ``cluster_by``, in order, so that
+    filters on them skip most of the files' blocks."""
+    if cluster_by:
+        df = df.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
+    df.write.parquet(target)
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str]):
     if partition_by:
         # Rebalance on the partition columns: AQE splits a large day into several advisory-sized
@@ -39,6 +47,11 @@ def write_touched_partitions(df: DataFrame, target: str,
      .option("partitionOverwriteMode", "dynamic").parquet(target))
 
 
+def append_rows(df: DataFrame, target: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
+    """Add rows to ``target`` as new files; what is stored stays as it is."""
+    _writer(df, partition_by).mode("append").parquet(target)
+
+
 def stage_then_commit(spark: SparkSession, df: DataFrame, target: str, *, touched_only: bool,
                       partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
     """Write ``df`` (which may read ``target``) to a side folder, then commit it over ``target``."""

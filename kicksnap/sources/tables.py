@@ -43,7 +43,11 @@ def raw_scan(spark: SparkSession, path: str, fmt: str = "parquet", view: str = R
 
 def load_size_chart(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The chart with a lower-cased group, US label as text and numeric uk, eu and cm."""
-    chart = _read(spark, path, CHART_SCHEMA, fmt)
+    return chart_rows(_read(spark, path, CHART_SCHEMA, fmt))
+
+
+def chart_rows(chart: DataFrame) -> DataFrame:
+    """``load_size_chart`` for a chart that is already read."""
     return chart.select(
         F.lower("grp").alias("grp"),
         F.col("us").cast("string").alias("us"),

@@ -55,7 +55,7 @@ def test_fact_merge_reads_only_touched_days(spark, sf01):
     path = new_work_dir(spark, "test-merge-prune")
     write_full(facts(spark, sf01), path, PARTITION_COLUMNS)
     source = staged(spark, sf01).where("year = 2024 AND month = 2 AND day = 14")
-    text = plan(rows_of_days(read_fact(spark, path), touched_days(source)))
+    text = plan(rows_of_days(read_fact(spark, path), touched_days(source).collect()))
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
 
 
