@@ -102,13 +102,16 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) ->
     """Learn from at most ``rows`` rows of each ``lang``, drawn by a hash of ``doc_id``.
 
     Texts of more than ``longest`` bytes are passed over; null texts and languages teach nothing.
+    Rows are counted first, so that only about twice as many as are learned from have to be ordered,
+    however many there are.
     """
     labelled = labelled.where("lang is not null").withColumn("_draw", F.xxhash64("doc_id"))
-    first = Window.partitionBy("lang").orderBy("_draw")
-    last = labelled.select("lang", "_draw").withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows)
-    last = last.groupBy("lang").agg(F.max("_draw").alias("last"))
-    sample = labelled.join(F.broadcast(last), "lang").where(
-        (F.col("_draw") <= F.col("last")) & (F.octet_length("text") <= longest)).select("lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    share = F.col("_draw") / F.lit(2.0**64) + 0.5
+    front = labelled.join(F.broadcast(sizes), "lang").where(share * F.col("_rows") <= 2 * rows + 100)
+    front = front.select("lang", "_draw", F.when(F.octet_length("text") <= longest, F.col("text")).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_draw", "text"))
+    sample = front.withColumn("_place", place).where((F.col("_place") <= rows) & F.col("text").isNotNull()).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, starts in flat.text_slices(batches, "text"):
