@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,10 @@ FIT_ROWS = 400
 FIT_BYTES = 1 << 16
 """Longer texts are not learned from."""
 UNKNOWN = "und"
+BENEFIT = 16
+"""Bytes added to a text's length before its code length is judged, as a few bytes tell little."""
+ALWAYS_FITS = 3.0
+"""Bits per byte that any language allows, as held-out copies of learned texts show no range."""
 
 
 @dataclass
@@ -98,11 +103,11 @@ def learn(gram: np.ndarray, language: np.ndarray, count: np.ndarray, languages:
     return LanguageModel(languages, levels, escapes)
 
 
-def fit(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) -> LanguageModel:
-    """Learn from at most ``rows`` rows of each ``lang``, drawn by a hash of ``doc_id``.
+def draw(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) -> DataFrame:
+    """At most ``rows`` rows (lang, text) of each ``lang``, drawn by a hash of ``doc_id``.
 
-    Texts of more than ``longest`` bytes are passed over; null texts and languages teach nothing.
-    Rows are counted first, so that only about twice as many as are learned from have to be ordered,
+    Texts of more than ``longest`` bytes are passed over, as are null texts and languages.
+    Rows are counted first, so that only about twice as many as are drawn have to be ordered,
     however many there are.
     """
     labelled = labelled.where("lang is not null").withColumn("_draw", F.xxhash64("doc_id"))
@@ -111,7 +116,12 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) ->
     front = labelled.join(F.broadcast(sizes), "lang").where(share * F.col("_rows") <= 2 * rows + 100)
     front = front.select("lang", "_draw", F.when(F.octet_length("text") <= longest, F.col("text")).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("_draw", "text"))
-    sample = front.withColumn("_place", place).where((F.col("_place") <= rows) & F.col("text").isNotNull()).select("lang", "text")
+    return front.withColumn("_place", place).where((F.col("_place") <= rows) & F.col("text").isNotNull()).select("lang", "text")
+
+
+def fit(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) -> LanguageModel:
+    """Learn from the rows that ``draw`` takes."""
+    sample = draw(labelled, rows, longest)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, starts in flat.text_slices(batches, "text"):
@@ -124,20 +134,20 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) ->
     return learn(np.asarray(counts["gram"]), number, np.asarray(counts["n"]), languages)
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs``, from the whole of ``text`` alone.
+def measure(docs: DataFrame, shared: Broadcast[LanguageModel]) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``_rate`` to ``docs``, from the whole of ``text`` alone.
 
     ``score`` is the probability of that language, given equal odds before the text is read.  A text
     that is null or has no letter is ``und`` with score 0, as is every text under a model that
-    learned no language; ties go to the first language by name.
+    learned no language; ties go to the first language by name.  ``_rate`` is the code length in that
+    language in bits per byte, for a text longer by BENEFIT.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    added = ["lang_pred", "score"]
+    added = ["lang_pred", "score", "_rate"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch, data, starts in flat.text_slices(batches, "_text"):
-            best, odds = np.full(len(batch), -1), np.zeros(len(batch))
+            best, odds, rate = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
             full = np.flatnonzero(np.diff(starts))
             if len(full) and model.languages:
                 codes = grams(data, starts)
@@ -148,15 +158,38 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     bits[row[new]] += np.add.reduceat(model.bits(codes[a : a + flat.SLICE_BYTES]), new, axis=0, dtype=np.float64)
                 best[full] = bits.argmin(axis=1)
                 odds[full] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+                rate[full] = bits.min(axis=1) / (np.diff(starts)[full] + BENEFIT)
             names = pa.array([model.languages[i] if i >= 0 else UNKNOWN for i in best], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], names, pa.array(odds)], [*batch.schema.names[:-1], *added])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], names, pa.array(odds), pa.array(rate)], [*batch.schema.names[:-1], *added])
 
     kept = docs.drop(*added)
-    schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "_rate": F.lit(0.0)}).schema
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return kept.withColumn("_text", lettered).mapInArrow(score, schema)
 
 
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to ``docs``, as ``measure`` finds them."""
+    return measure(docs, docs.sparkSession.sparkContext.broadcast(model)).drop("_rate")
+
+
+def highest_rates(labelled: DataFrame, shared: Broadcast[LanguageModel]) -> list[float]:
+    """For each language of the model, the ``_rate`` above which a text is not written in it.
+
+    That is twice as far above the language's median as 99 in 100 of the ``labelled`` documents lie,
+    of that language or of all, whichever is more: a few documents don't show the whole range.  The
+    model must not have learned from them.  A language without any takes the highest rate of the
+    others, or else 8 bits, with which nothing is gained over the plain text.
+    """
+    seen = measure(draw(labelled), shared).where("lang = lang_pred").select("lang", "_rate").toArrow()
+    lang, rate = np.array(seen["lang"].to_pylist(), object), np.asarray(seen["_rate"])
+    middle = {name: np.median(rate[lang == name]) for name in set(lang)}
+    above = rate - np.array([middle[name] for name in lang])
+    reach = lambda far: 2 * np.quantile(far, 0.99)
+    highest = {name: max(ALWAYS_FITS, m + max(reach(above), reach(above[lang == name]))) for name, m in middle.items()}
+    return [float(highest.get(name, max(highest.values(), default=8.0))) for name in shared.value.languages]
+
+
 def held_out() -> F.Column:
     """A fifth of all documents, by the CRC-32 of ``doc_id`` as text, that no model learns from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
@@ -173,7 +206,18 @@ def identify(docs: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
 
 
 def known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised; texts without letters and texts that fit
-    two languages equally badly go."""
-    found = identify(docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    """The rows of ``docs`` whose language is recognised.
+
+    Texts without letters go, as do texts that fit two languages equally badly and texts that even
+    the best language codes worse than its own documents: those in languages that no label teaches,
+    and lettered junk.
+    """
+    labelled = docs.select("doc_id", "text", "lang")
+    model = fit(labelled.where(~held_out()))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = measure(docs, shared).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    if model.languages:
+        highest = F.array(*map(F.lit, highest_rates(labelled.where(held_out()), shared)))
+        place = F.array_position(F.array(*map(F.lit, model.languages)), F.col("lang_pred"))
+        found = found.where(F.col("_rate") <= F.get(highest, (place - 1).cast("int")))
     return found.select(*docs.columns)

@@ -65,3 +65,16 @@ def test_odd_rows(spark):
     assert L.known_language(docs).count() == 44
     assert L.identify(docs.limit(0)).count() == 0
     assert {r.lang_pred for r in L.identify(docs.withColumn("lang", docs.lang.substr(9, 1)).where("lang is null")).collect()} == {"und"}
+
+
+def test_only_learned_languages_stay(spark, sf01):
+    """Texts made up for the test, next to documents in four languages."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Sataa koko päivän, joten jäämme kotiin lukemaan kirjoja ja juomaan kahvia yhdessä.", "Сегодня весь день идёт дождь, и мы остаёмся дома.",
+               "今日は雨が降っています。", "xq7 zkvj wpqx 93jf kkqz vbnm qwrt zxcv plkj hgfd"]
+    clean = ["the of and", "To this nt antionti in by.", "Que la.", "und der die", "de la, que", "Yes"]
+    added = [(-1 - i, t, None) for i, t in enumerate(foreign)] + [(-101 - i, t, None) for i, t in enumerate(clean)]
+    kept = L.known_language(docs.union(spark.createDataFrame(added, docs.schema)))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert {i for i in ids if i < 0} == {-101 - i for i in range(len(clean))}
+    assert len([i for i in ids if i >= 0]) > 0.98 * docs.count()
