@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote each other, and take the quotes out.
 
 Lines that begin with ``>`` quote another message; several marks quote what that one quoted.  The
-paragraphs of each level are hashed, whatever their line breaks and case, and joined to the first
-message that wrote the same as its own.  What a message quotes directly is what it replies to; what
-it quotes at the next level is what that message replied to.
+paragraphs of each level are hashed, whatever their line breaks and case.  The rarest of them lead to
+the messages that may be quoted; of these, the one that wrote most of what is quoted is taken, and
+among equals the one that itself quoted what stands at the next level.  What a message quotes directly
+is what it replies to; what it quotes at the next level is what that message replied to.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from pyspark.sql import functions as F
 from kicksnap.llm.work import stored
 
 SHORTEST = 20
-"""Characters that a paragraph needs to tell a message; shorter ones are said by too many."""
+"""Characters that a paragraph needs to tell a message."""
+SEEDS = 3
+"""Rarest passages of a quotation that lead to messages which may be quoted."""
+RARE = 64
+"""Different messages that a passage may lead to if a rarer one is quoted with it."""
 MARKS = re.compile(r"[ \t]*(?:>[ \t]?)+")
 INTRODUCTION = re.compile(r"\b(wrote|writes|schrieb|escribió|a écrit)\s?:\s*$")
 """The line that names whom a message quotes, in common mail programs."""
@@ -50,7 +55,10 @@ def passage_key(paragraph: str) -> int:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Per message: message_id, sent, role, its own text, and passages (level, key, length)."""
+    """Per message: message_id, sent, role, its own text, and the passages (key, length) of each level.
+
+    Level 0 is what it wrote itself.  Passages that repeat in a level count once.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,22 +66,52 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             for text in batch["text"].to_pylist():
                 found = levels(text or "")
                 own.append(None if text is None else "\n\n".join(p for level, p in found if not level))
-                passages.append([{"level": level, "key": passage_key(p), "length": len(p)} for level, p in found if len(p) >= SHORTEST])
-            kind = pa.list_(pa.struct([("level", pa.int32()), ("key", pa.int64()), ("length", pa.int32())]))
+                each: dict[int, dict[int, int]] = {}
+                for level, p in found:
+                    if len(p) < SHORTEST:
+                        continue
+                    each.setdefault(level, {})[passage_key(p)] = len(p)
+                passages.append([{"level": level, "said": [{"key": k, "length": n} for k, n in sorted(said.items())]} for level, said in sorted(each.items())])
+            kind = pa.list_(pa.struct([("level", pa.int32()), ("said", pa.list_(pa.struct([("key", pa.int64()), ("length", pa.int32())])))]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(own, pa.string()), pa.array(passages, kind)], ["message_id", "sent", "role", "text", "passages"])
 
     chosen = messages.select(F.col("message_id").cast("long").alias("message_id"), F.col("sent").cast("long").alias("sent"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
-    return chosen.mapInArrow(parse, "message_id long, sent long, role string, text string, passages array<struct<level:int,key:long,length:int>>")
+    return chosen.mapInArrow(parse, "message_id long, sent long, role string, text string, passages array<struct<level:int,said:array<struct<key:long,length:int>>>>")
 
 
 def quoted_messages(parsed: DataFrame) -> DataFrame:
-    """For each message and quote level, the earlier message that it quotes most of."""
-    passages = parsed.where("message_id is not null").select(
-        F.struct(F.coalesce("sent", F.lit(0)).alias("sent"), "message_id").alias("message"), F.explode("passages").alias("passage")).select("message", "passage.*")
-    originals = passages.where("level = 0").groupBy("key").agg(F.min("message").alias("original"))
-    matched = passages.where("level > 0").join(originals, "key").where("original < message")
-    weighed = matched.groupBy("message", "level", "original").agg(F.sum("length").alias("length"))
-    best = weighed.groupBy("message", "level").agg(F.max(F.struct("length", "original")).alias("best"))
+    """For each message and quote level, the earlier message that it quotes most of.
+
+    Messages that wrote and quoted the same are one writer, and quotations of the same are one
+    question, so passages that very many write or quote don't make a pair for each two of them.  A
+    passage quoted at the next level has the complement of its key.
+    """
+    rows = parsed.where("message_id is not null").select(F.struct(F.coalesce("sent", F.lit(0)).alias("sent"), "message_id").alias("message"), "passages")
+    said = lambda level: f"coalesce(get(filter(passages, p -> p.level = {level}), 0).said, array())"
+    above = lambda level: f"transform({said(level)}, s -> named_struct('key', ~s.key, 'length', s.length))"
+    writers = rows.selectExpr("message", f"{said(0)}.key as wrote", f"{above(1)}.key as quoted").where("size(wrote) > 0")
+    writers = stored(writers.groupBy("wrote", "quoted").agg(F.min("message").alias("original")), "writers")
+    keys = writers.select("*", F.explode(F.concat("wrote", "quoted")).alias("key"))
+
+    asked = rows.select("message", "passages", F.explode("passages.level").alias("level")).where("level > 0")
+    asked = asked.selectExpr("message", "level", f"{said('level')} as own", f"{above('level + 1')} as next")
+    alone = F.struct("own", F.slice("next", 1, 0).alias("next"))
+    asked = asked.select("message", "level", F.explode(F.array_distinct(F.array(F.struct("own", "next"), alone))).alias("ask"))
+    asked = stored(asked.select("message", "level", F.xxhash64("ask").alias("question"), "ask.*"), "quotations")
+    questions = asked.groupBy("question").agg(F.first("own").alias("own"), F.first("next").alias("next"), F.max("message").alias("last"))
+
+    known = keys.groupBy("key").agg(F.count(F.lit(1)).alias("writers"), F.min("original").alias("earliest"))
+    leads = questions.select("question", "last", F.explode(F.concat("own.key", "next.key")).alias("key")).join(known, "key").where("earliest < last")
+    leads = leads.groupBy("question").agg(F.array_sort(F.collect_list(F.struct("writers", "key"))).alias("leads"))
+    leads = leads.select("question", F.posexplode(F.slice("leads", 1, SEEDS))).where((F.col("pos") == 0) | (F.col("col.writers") <= RARE))
+    pairs = leads.select("question", "col.key").join(keys, "key").join(questions.drop("last"), "question")
+    shared = lambda asked, has: F.expr(f"aggregate(filter({asked}, s -> array_contains({has}, s.key)), 0L, (n, s) -> n + s.length)")
+    weighed = pairs.select("question", "original", "quoted", shared("own", "wrote").alias("length"), shared("next", "quoted").alias("around")).where("length > 0")
+    around = F.when((F.col("around") > 0) | (F.size("quoted") == 0), F.col("around")).otherwise(-1)
+    weighed = weighed.groupBy("question", "length", around.alias("around")).agg(F.min("original").alias("original"))
+
+    matched = asked.select("message", "level", "question").join(weighed, "question").where("original < message")
+    best = matched.groupBy("message", "level").agg(F.min(F.struct(-F.col("length"), -F.col("around"), "original")).alias("best"))
     return best.select("message", "level", "best.original")
 
 
@@ -107,8 +145,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Link ``messages`` by what they quote, and order them by reply.
 
     Needs columns message_id, sent (any order in time; null counts as 0), role and text; others are
-    ignored.  A message can only reply to an earlier one.  Where several wrote the same, the first
-    stands for all.  Null and empty texts quote nothing, a row without an id stays alone, and rows
+    ignored.  A message can only reply to an earlier one.  Where several wrote and quoted the same, the
+    first stands for all.  Null and empty texts quote nothing, a row without an id stays alone, and rows
     that repeat an id share its place.  An empty table gives an empty result.
 
     Returns message_id, parent_id (null where a conversation begins), conversation_id (the message

@@ -45,3 +45,11 @@ def test_long_chain_and_empty_table(spark):
     got = link_quotations(messages).collect()
     assert {(r.message_id, r.conversation_id, r.turn) for r in got} == {(i, 0, i) for i in range(40)}
     assert link_quotations(messages.limit(0)).count() == 0
+
+
+def test_repeated_passage_does_not_hide_the_writer(spark):
+    notice = "This message is confidential and meant only for the people it is addressed to."
+    rows = [(i, i, "user", f"Note {i} is short.\n\n{notice}", None, None) for i in range(100)]
+    rows += [(200 + i, 200 + i, "user", f"I agree with that.\n{quote(f'Note {i} is short.')}\n>\n{quote(notice)}", None, None) for i in range(100)]
+    got = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: None for i in range(100)} | {200 + i: i for i in range(100)}
