@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from kicksnap.llm.work import stored
 
-SHORTEST = 20
-"""Characters that a paragraph needs to tell a message."""
 SEEDS = 3
 """Rarest passages of a quotation that lead to messages which may be quoted."""
 RARE = 64
@@ -68,8 +66,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                 own.append(None if text is None else "\n\n".join(p for level, p in found if not level))
                 each: dict[int, dict[int, int]] = {}
                 for level, p in found:
-                    if len(p) < SHORTEST:
-                        continue
                     each.setdefault(level, {})[passage_key(p)] = len(p)
                 passages.append([{"level": level, "said": [{"key": k, "length": n} for k, n in sorted(said.items())]} for level, said in sorted(each.items())])
             kind = pa.list_(pa.struct([("level", pa.int32()), ("said", pa.list_(pa.struct([("key", pa.int64()), ("length", pa.int32())])))]))

@@ -53,3 +53,13 @@ def test_repeated_passage_does_not_hide_the_writer(spark):
     rows += [(200 + i, 200 + i, "user", f"I agree with that.\n{quote(f'Note {i} is short.')}\n>\n{quote(notice)}", None, None) for i in range(100)]
     got = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: None for i in range(100)} | {200 + i: i for i in range(100)}
+
+
+def test_short_messages_are_told_by_what_they_quote(spark):
+    rows = []
+    for i in range(100):
+        question = f"Is train number {i} on time this morning?"
+        rows += [(3 * i, 3 * i, "user", question, None, None), (3 * i + 1, 3 * i + 1, "assistant", f"はい。\n{quote(question)}", None, None),
+                 (3 * i + 2, 3 * i + 2, "user", f"Good to know, number {i}.\n{quote('はい。')}\n{quote(question, 2)}", None, None)]
+    got = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i - 1 if i % 3 else None for i in range(300)}
