@@ -46,19 +46,29 @@ def best_pairs(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: n
     """Each query's ``k`` largest inner products: query numbers, row numbers and products.
 
     A fast product finds the candidates; those that rounding could bring in are computed again, one
-    by one, so that a pair's score doesn't depend on the rows compared along with it.
+    by one, so that a pair's score doesn't depend on the rows compared along with it.  Rows that
+    repeat an id take one place, with the largest product.
     """
     own = [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
     found = [own]
+    by_id = np.argsort(ids, kind="stable")
+    cuts = np.flatnonzero(np.append(True, np.diff(ids[by_id]) != 0)) if len(ids) else by_id
+    repeated = len(cuts) < len(ids)
     slack = 1e-12 * np.sqrt((x * x).sum(axis=1).max()) if len(x) else 0.0
     for a in range(0, len(queries), 256):
         q = queries[a : a + 256]
         near = q @ x.T
         near[query_ids[a : a + 256, None] == ids[None, :]] = -np.inf
-        last = np.partition(near, -k, axis=1)[:, -k] if len(x) > k else np.full(len(q), -np.inf)
+        each = np.maximum.reduceat(near[:, by_id], cuts, axis=1) if repeated else near
+        last = np.partition(each, -k, axis=1)[:, -k] if len(cuts) > k else np.full(len(q), -np.inf)
         last = last - slack * np.sqrt((q * q).sum(axis=1))
         i, j = np.nonzero((near >= last[:, None]) & (near > -np.inf))
         score = (q[i] * x[j]).sum(axis=1)
+        if repeated:
+            order = np.lexsort((-score, ids[j], i))
+            i, j, score = i[order], j[order], score[order]
+            new = np.append(True, (np.diff(i) != 0) | (np.diff(ids[j]) != 0))[: len(i)]
+            i, j, score = i[new], j[new], score[new]
         order = np.lexsort((ids[j], -score, i))
         i, j, score = i[order], j[order], score[order]
         first = np.searchsorted(i, np.arange(len(q)))
@@ -85,10 +95,10 @@ def search_groups(length: int, k: int):
 
 
 def top(found: DataFrame, k: int) -> DataFrame:
-    """Rank each query's pairs, of which several tables may have found the same."""
+    """Rank each query's pairs, of which several tables may have found the same; an id takes one place."""
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.dense_rank().over(best)).where(F.col("rank") <= k)
-    return ranked.dropDuplicates(["query_id", "rank"]).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def search(rows: DataFrame, probes: DataFrame, length: int, k: int) -> DataFrame:
@@ -122,11 +132,12 @@ def neighbour_distance(rows: DataFrame, queries: DataFrame, length: int, longest
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            i, _, score = best_pairs(q, ids, matrix(batch["vector"], length), np.asarray(batch["vec_id"]), k)
-            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(score)], ["query", "score"])
+            i, j, score = best_pairs(q, ids, matrix(batch["vector"], length), np.asarray(batch["vec_id"]), k)
+            yield pa.RecordBatch.from_arrays([pa.array(i), batch["vec_id"].take(pa.array(j)), pa.array(score)], ["query", "vec_id", "score"])
 
     best = Window.partitionBy("query").orderBy(F.desc("score"))
-    found = rows.mapInArrow(scan, "query long, score double").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    found = rows.mapInArrow(scan, "query long, vec_id long, score double").groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     last = {r["query"]: r["score"] for r in found.groupBy("query").agg(F.min("score").alias("score")).collect()}
     norm = np.sqrt((q * q).sum(axis=1))
     far = [math.sqrt(max(0.0, 2 * longest * (longest - s / norm[i]))) for i, s in last.items()]

@@ -78,3 +78,15 @@ def test_few_rows_and_empty_tables(spark):
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 1, 1.0), (2, 2, 1.0)]
     assert nearest.nearest(rows.limit(0), "vec_id = 0").count() == 0 == lattice_links.link_vectors(rows.limit(0)).count()
     assert sorted((r.vec_id, r.n_links) for r in lattice_links.link_vectors(rows).collect()) == [(0, 1), (0, 1), (1, 1), (2, 1)]
+
+
+def test_repeated_rows_take_one_place(spark):
+    x = np.random.default_rng(6).normal(size=(60, 8))
+    want = [int(i) for i in np.argsort(-(x @ x[0])) if i][:20]
+    ids = np.concatenate([np.arange(60), np.arange(60), np.full(30, want[0])])
+    made = x[ids] * np.append(np.ones(120), 1 - np.arange(30) / 1000)[:, None]
+    _, row, _ = nearest.best_pairs(x[:1], np.array([0]), made, ids, 20)
+    assert ids[row].tolist() == want
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, made)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(rows, "vec_id = 0").orderBy("rank").collect()
+    assert [r.rank for r in got] == list(range(1, 21)) and len({r.vec_id for r in got}) == 20
