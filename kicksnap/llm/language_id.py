@@ -23,7 +23,7 @@ ORDER = 4
 FIT_ROWS = 400
 """Labelled rows per language that a model learns from."""
 FIT_BYTES = 1 << 16
-"""Longer texts are not learned from."""
+"""Of longer texts, a stretch from the middle is learned from."""
 UNKNOWN = "und"
 BENEFIT = 16
 """Bytes added to a text's length before its code length is judged, as a few bytes tell little."""
@@ -106,7 +106,8 @@ def learn(gram: np.ndarray, language: np.ndarray, count: np.ndarray, languages:
 def draw(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) -> DataFrame:
     """At most ``rows`` rows (lang, text) of each ``lang``, drawn by a hash of ``doc_id``.
 
-    Texts of more than ``longest`` bytes are passed over, as are null texts and languages.
+    Of texts of more than ``longest`` bytes, a stretch from the middle is taken, which is no longer
+    than that.  Null texts and languages are passed over.
     Rows are counted first, so that only about twice as many as are drawn have to be ordered,
     however many there are.
     """
@@ -114,7 +115,9 @@ def draw(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) ->
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
     share = F.col("_draw") / F.lit(2.0**64) + 0.5
     front = labelled.join(F.broadcast(sizes), "lang").where(share * F.col("_rows") <= 2 * rows + 100)
-    front = front.select("lang", "_draw", F.when(F.octet_length("text") <= longest, F.col("text")).alias("text"))
+    characters = max(1, longest // 4)
+    middle = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - characters) / 2).cast("int")), F.lit(characters))
+    front = front.select("lang", "_draw", F.when(F.octet_length("text") <= longest, F.col("text")).otherwise(middle).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("_draw", "text"))
     return front.withColumn("_place", place).where((F.col("_place") <= rows) & F.col("text").isNotNull()).select("lang", "text")
 

@@ -78,3 +78,10 @@ def test_only_learned_languages_stay(spark, sf01):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert {i for i in ids if i < 0} == {-101 - i for i in range(len(clean))}
     assert len([i for i in ids if i >= 0]) > 0.98 * docs.count()
+
+
+def test_long_texts_teach(spark):
+    rows = [(i, "the cat", "en") for i in range(5)] + [(5 + i, "le chat est là " * 20, "fr") for i in range(5)] + [(10, None, "de")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert L.fit(labelled, longest=64).languages == ["en", "fr"]
+    assert {len(r.text) for r in L.draw(labelled, longest=64).where("lang = 'fr'").collect()} == {16}
