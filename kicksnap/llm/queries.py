@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kicksnap.llm import graph_dedup, language_id, lattice_links, length_packing, linked_shards, nearest, ngram_join, source_mix, suffix_dedup
+from kicksnap.llm import (
+    filter_audit, graph_dedup, language_id, lattice_links, length_packing, linked_shards, manifest, nearest, ngram_join, quality_rules, source_mix,
+    suffix_dedup)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +18,10 @@ def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/embeddings.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice or more."""
     out = suffix_dedup.remove_repeats(documents(spark, folder), 200, with_text=False)
@@ -63,3 +69,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of equal document counts that keep equal texts together."""
     out = linked_shards.shard_documents(documents(spark, folder), 8)
     return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep: rules on words and lines, then likeness to good texts that are not toxic."""
+    trusted = labels(spark, folder).selectExpr("doc_id", "case when quality = 0 then false when coalesce(toxic, 0) = 0 then quality = 1 end as trusted")
+    out = quality_rules.judge(documents(spark, folder), trusted)
+    return out.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "score")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes at each step of every order they could run in."""
+    return filter_audit.audit(documents(spark, folder), labels(spark, folder))
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for each document, held against texts of which about half have lost their line breaks."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    return manifest.prove_documents(documents(spark, folder), altered)
