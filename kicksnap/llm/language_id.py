@@ -149,9 +149,9 @@ def measure(docs: DataFrame, shared: Broadcast[LanguageModel]) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch, data, starts in flat.text_slices(batches, "_text"):
+        for batch, data, starts in flat.text_slices(batches, "text"):
             best, odds, rate = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
-            full = np.flatnonzero(np.diff(starts))
+            full = np.flatnonzero(batch["_lettered"].to_numpy(zero_copy_only=False))
             if len(full) and model.languages:
                 codes = grams(data, starts)
                 bits = np.zeros((len(full), len(model.languages)))
@@ -167,8 +167,8 @@ def measure(docs: DataFrame, shared: Broadcast[LanguageModel]) -> DataFrame:
 
     kept = docs.drop(*added)
     schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "_rate": F.lit(0.0)}).schema
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return kept.withColumn("_text", lettered).mapInArrow(score, schema)
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return kept.withColumn("_lettered", lettered).mapInArrow(score, schema)
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
