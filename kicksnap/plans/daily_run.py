@@ -2,8 +2,9 @@
 
 Tables live below ``root``: ``stg_product_shoes`` and ``fact_product_shoes``, both Parquet
 partitioned by year, month and day.  The fact is always fed from stored staging, never from the
-in-memory batch, so a run that stops between the two writes is repaired by the next run.  A load
-that stops with only some of its days stored is found by its record and done again.
+in-memory batch, so a run that stops between the two writes is repaired by the next run.  All days of
+a merge become valid at once, and a load that stopped is found by its record and done again.  One run
+at a time may write the tables of a ``root``.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from kicksnap.operators.quality import quality_report
 from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import late_listings, stage_listings
 from kicksnap.rules import INTENDED, Rules
-from kicksnap.schemas import PARTITION_COLUMNS, STAGING_COLUMNS
+from kicksnap.schemas import PARTITION_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from kicksnap.sources.folders import path_exists
-from kicksnap.sources.loads import finish_loads, start_load
-from kicksnap.sources.sinks import append_rows, clear_partition, materialize, stage_then_commit, write_full, write_touched_partitions
+from kicksnap.sources.loads import finish_load, start_load
+from kicksnap.sources.locks import sole_writer
+from kicksnap.sources.merges import place_merges, replace_days
+from kicksnap.sources.sinks import append_rows, materialize, write_full
 from kicksnap.sources.tables import read_fact, read_staging
 
 STAGING_TABLE = "stg_product_shoes"
@@ -53,26 +56,27 @@ def stage_new_days(spark: SparkSession, raw: DataFrame, chart: DataFrame, stagin
                    rules: Rules = INTENDED) -> DataFrame:
     """Stage only days after the stored staging's mark and merge them into it.
 
-    After a load that stopped half-way, its days are staged again.  Keyed by dwid only the day
+    After a load that stopped, its days are staged again.  Keyed by dwid only the day
     partitions that hold or get a row of the batch are rewritten; keyed by (brand, id) the batch is
     first reduced to one row per key and the whole table is rewritten.  Returns the new batch."""
-    mark = start_load(spark, staging_path, mark_value(read_staging(spark, staging_path)))
-    batch = stage_listings(raw, chart, rules, mark=mark)
+    load = start_load(spark, staging_path, mark_value(read_staging(spark, staging_path)))
+    batch = stage_listings(raw, chart, rules, mark=load.mark)
     if rules.staging_key_is_dwid:
         batch = materialize(spark, batch, "staging-batch")
-        merge_days(spark, batch, staging_path, read_staging, ["dwid"], after=mark)
+        merge_days(spark, batch, staging_path, read_staging, ["dwid"], after=load.mark)
     else:
         batch = materialize(spark, latest_product_state(batch), "staging-batch")
         merge_current_table(spark, batch, staging_path)
-    finish_loads(spark, staging_path)
+    finish_load(spark, staging_path, load)
     return batch
 
 
 def merge_current_table(spark: SparkSession, batch: DataFrame, staging_path: str) -> None:
     """Upsert ``batch`` into the stored latest-state table on (brand, id) and rewrite it whole
     (a matched row may move to another day).  Raises if two batch rows match one stored key."""
-    merged = merge_current(read_staging(spark, staging_path), batch)
-    stage_then_commit(spark, merged, staging_path, touched_only=False)
+    place_merges(spark, staging_path, STAGING_SCHEMA)
+    stored = read_staging(spark, staging_path)
+    replace_days(spark, merge_current(stored, batch), staging_path, touched_days(stored).collect())
 
 
 def fact_source(staging: DataFrame, fact_mark: int | None, year=None, month=None, day=None,
@@ -98,24 +102,16 @@ def merge_days(spark: SparkSession, source: DataFrame, path: str, read: Callable
 
     With ``after``, stored rows of later days are what an unfinished load left: ``source`` holds
     those days whole and takes their place, rows without a key included."""
+    place_merges(spark, path, read(spark, path).schema)
     existing = read(spark, path)
     later = F.lit(False) if after is None else F.coalesce(date_key("year", "month", "day") > F.lit(after), F.lit(False))
-
-    def replaced(stored: DataFrame) -> DataFrame:
-        days = matching_days(stored, source, keys)
-        return days if after is None else days.unionByName(touched_days(stored.where(later))).distinct()
-
-    days = touched_days(source).withColumn("gets_rows", F.lit(True)).unionByName(replaced(existing).withColumn("gets_rows", F.lit(False)))
-    days = days.groupBy(*PARTITION_COLUMNS).agg(F.max("gets_rows").alias("gets_rows")).collect()
-    if not days:
-        return
-    merged = merge_upsert(rows_of_days(existing.where(~later), days), source, keys, check=False)
-    write_touched_partitions(merged, path)
-    # A day that only lost rows is rewritten if some are left; else its replaced rows still stand.
-    lost = [d for d in days if not d["gets_rows"]]
-    if lost:
-        for day in replaced(rows_of_days(read(spark, path), lost)).collect():
-            clear_partition(spark, path, existing.schema, day)
+    touched = touched_days(source).unionByName(matching_days(existing, source, keys))
+    if after is not None:
+        touched = touched.unionByName(touched_days(existing.where(later)))
+    days = touched.distinct().collect()
+    if days:
+        merged = merge_upsert(rows_of_days(existing.where(~later), days), source, keys, check=False)
+        replace_days(spark, merged, path, days)
 
 
 def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> None:
@@ -134,9 +130,9 @@ def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: st
         merge_into_fact(spark, fact_source(staging, None, year, month, day, keys_unique), fact_path)
         return
     own_mark = 0 if all_days or any(given) else mark_value(read_fact(spark, fact_path))
-    fact_mark = start_load(spark, fact_path, own_mark)
-    merge_into_fact(spark, fact_source(staging, fact_mark, keys_unique=keys_unique), fact_path)
-    finish_loads(spark, fact_path)
+    load = start_load(spark, fact_path, own_mark)
+    merge_into_fact(spark, fact_source(staging, load.mark, keys_unique=keys_unique), fact_path)
+    finish_load(spark, fact_path, load)
 
 
 def load_late_rows(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str, rules: Rules = INTENDED) -> DataFrame:
@@ -146,30 +142,37 @@ def load_late_rows(spark: SparkSession, raw: DataFrame, chart: DataFrame, root:
     so does the mark.  The fact comes first: until staging holds a row, the next run finds it again,
     so a run that stops anywhere is completed by another."""
     paths = TablePaths(root)
-    staging = read_staging(spark, paths.staging)
-    late = materialize(spark, late_listings(raw, chart, staging, mark_value(staging), rules), "late-rows")
-    merge_into_fact(spark, daily_fact(late, keys_unique=True), paths.fact)
-    append_rows(late.select(*STAGING_COLUMNS), paths.staging)
+    with sole_writer(spark, root) as writer:
+        place_merges(spark, paths.staging, STAGING_SCHEMA)
+        staging = read_staging(spark, paths.staging)
+        late = materialize(spark, late_listings(raw, chart, staging, mark_value(staging), rules), "late-rows")
+        writer.check()
+        merge_into_fact(spark, daily_fact(late, keys_unique=True), paths.fact)
+        append_rows(late.select(*STAGING_COLUMNS), paths.staging)
     return late
 
 
 def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str, rules: Rules = INTENDED,
               full_refresh: bool = False, year=None, month=None, day=None, all_days: bool = False) -> DataFrame:
-    """Run staging, the fact and the checks; returns the quality report."""
+    """Run staging, the fact and the checks; returns the quality report.
+
+    Raises TablesBusyError if another run is writing the tables below ``root``."""
     paths = TablePaths(root)
-    first = full_refresh or not table_exists(spark, paths.staging)
-    if table_exists(spark, paths.fact):
-        # Should this run stop before the fact is written, the next one merges from here on.
-        start_load(spark, paths.fact, 0 if first else mark_value(read_fact(spark, paths.fact)))
-    if first:
-        write_full(stage_listings(raw, chart, rules), paths.staging, PARTITION_COLUMNS)
-    else:
-        stage_new_days(spark, raw, chart, paths.staging, rules)
-    staging = read_staging(spark, paths.staging)
-    # Staging written by this job and keyed on dwid holds one row per dwid, so per (id, dwid).
-    unique = rules.staging_key_is_dwid and first
-    if first or not table_exists(spark, paths.fact):
-        write_full(daily_fact(staging, keys_unique=unique), paths.fact, PARTITION_COLUMNS)
-    else:
-        bring_fact_up_to_date(spark, staging, paths.fact, year, month, day, all_days=all_days)
+    with sole_writer(spark, root) as writer:
+        first = full_refresh or not table_exists(spark, paths.staging)
+        if table_exists(spark, paths.fact):
+            # Should this run stop before the fact is written, the next one merges from here on.
+            start_load(spark, paths.fact, 0 if first else mark_value(read_fact(spark, paths.fact)))
+        if first:
+            write_full(stage_listings(raw, chart, rules), paths.staging, PARTITION_COLUMNS)
+        else:
+            stage_new_days(spark, raw, chart, paths.staging, rules)
+        writer.check()
+        staging = read_staging(spark, paths.staging)
+        # Staging written by this job and keyed on dwid holds one row per dwid, so per (id, dwid).
+        unique = rules.staging_key_is_dwid and first
+        if first or not table_exists(spark, paths.fact):
+            write_full(daily_fact(staging, keys_unique=unique), paths.fact, PARTITION_COLUMNS)
+        else:
+            bring_fact_up_to_date(spark, staging, paths.fact, year, month, day, all_days=all_days)
     return quality_report(read_staging(spark, paths.staging), read_fact(spark, paths.fact))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,11 +34,38 @@ def numbered_subfolders(spark: SparkSession, folder: str, name: str) -> list[int
 
 
 def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files in ``folder``; [] when it does not exist."""
+    """Names of the files in ``folder``; [] when it or the folder that should hold it does not exist."""
     fs, hpath = _fs_path(spark, folder)
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()] if fs.exists(hpath) else []
+    parent = hpath.getParent()
+    if not (fs.exists(parent) and fs.getFileStatus(parent).isDirectory() and fs.exists(hpath)):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file with ``text``.  Raises FileExistsError if there is one: of several writers that
+    try the same name, one succeeds."""
+    fs, hpath = _fs_path(spark, path)
+    try:
+        stream = fs.create(hpath, False)
+    except Py4JJavaError as error:
+        if fs.exists(hpath):
+            raise FileExistsError(path) from error
+        raise
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> tuple[str, float]:
+    """A small file's text, and when it was last changed, in seconds since 1970."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text, fs.getFileStatus(hpath).getModificationTime() / 1000
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
     fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, False).close()
+    fs.delete(hpath, True)

@@ -1,8 +1,7 @@
-"""Records of loads that write several day partitions of a table.
+"""Records of loads that bring a table's days up to date.
 
-Day partitions are put in place one after another, so a load that stops half-way can leave a later
-day stored and earlier ones missing, and the table's latest day no longer tells where to go on.  Each
-load therefore leaves two empty files below ``<table>/_loads``, which Spark's readers pass over: one
+A load that stops can leave days behind that the table's latest day no longer tells of.  Each load
+therefore leaves two empty files below ``<table>/_loads``, which Spark's readers pass over: one
 when it starts, named for the day it starts after, and one when all of its days are stored.
 Replacing the whole table also replaces its records.
 """
@@ -10,28 +9,38 @@ Replacing the whole table also replaces its records.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from kicksnap.sources.folders import create_empty_file, file_names
+from kicksnap.sources.folders import create_file, file_names
 
 _STARTED, _FINISHED = ".started", ".finished"
 
 
+@dataclass(frozen=True)
+class Load:
+    """A load of all days after ``mark`` (yyyymmdd), which also does what the loads in ``names`` left."""
+
+    mark: int
+    names: tuple[str, ...]
+
+
 def _unfinished(spark: SparkSession, table: str) -> list[str]:
     names = file_names(spark, f"{table}/_loads")
     done = {n.removesuffix(_FINISHED) for n in names if n.endswith(_FINISHED)}
     return [n.removesuffix(_STARTED) for n in names if n.endswith(_STARTED) and n.removesuffix(_STARTED) not in done]
 
 
-def start_load(spark: SparkSession, table: str, mark: int) -> int:
-    """Record a load of the days after ``mark`` (yyyymmdd).  Returns the mark to load from: the
-    lowest of this one and those of loads that never finished."""
-    create_empty_file(spark, f"{table}/_loads/{mark}-{uuid.uuid4().hex[:12]}{_STARTED}")
-    return min(int(name.split("-")[0]) for name in _unfinished(spark, table))
+def start_load(spark: SparkSession, table: str, mark: int) -> Load:
+    """Record a load of the days after ``mark``.  It starts from the lowest mark of its own and of
+    the loads that never finished."""
+    create_file(spark, f"{table}/_loads/{mark}-{uuid.uuid4().hex[:12]}{_STARTED}")
+    names = _unfinished(spark, table)
+    return Load(min(int(name.split("-")[0]) for name in names), tuple(names))
 
 
-def finish_loads(spark: SparkSession, table: str) -> None:
-    """Record that the days of every load started so far are stored."""
-    for name in _unfinished(spark, table):
-        create_empty_file(spark, f"{table}/_loads/{name}{_FINISHED}")
+def finish_load(spark: SparkSession, table: str, load: Load) -> None:
+    """Record that the days of ``load`` are stored.  Loads that started after it stay open."""
+    for name in set(load.names) & set(_unfinished(spark, table)):
+        create_file(spark, f"{table}/_loads/{name}{_FINISHED}")

@@ -1,8 +1,7 @@
 """Writers: full replacement, day-partition replacement and dated day exports.
 
-Plain Parquet has no transactions, so a merge that reads and rewrites the same table is first
-written to a side folder below the shared work folder and then copied over the target.  Only
-the day partitions present in the new data are replaced (dynamic partition overwrite).
+Plain Parquet has no transactions.  Merges into a stored table therefore go through ``merges``, which
+uses the writers here for its last step.
 """
 
 from __future__ import annotations
@@ -52,18 +51,6 @@ def append_rows(df: DataFrame, target: str, partition_by: Sequence[str] = PARTIT
     _writer(df, partition_by).mode("append").parquet(target)
 
 
-def stage_then_commit(spark: SparkSession, df: DataFrame, target: str, *, touched_only: bool,
-                      partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Write ``df`` (which may read ``target``) to a side folder, then commit it over ``target``."""
-    side = new_work_dir(spark, "commit")
-    df.write.mode("overwrite").parquet(side)
-    staged = spark.read.schema(df.schema).parquet(side)
-    if touched_only:
-        write_touched_partitions(staged, target, partition_by)
-    else:
-        write_full(staged, target, partition_by)
-
-
 def clear_partition(spark: SparkSession, target: str, schema: StructType, values: Sequence[int | None],
                     partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
     """Overwrite one partition of ``target`` with no rows, so that it holds no data file.

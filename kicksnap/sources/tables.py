@@ -15,6 +15,7 @@ from kicksnap.schemas import (
     STAGING_COLUMNS,
     STAGING_SCHEMA,
 )
+from kicksnap.sources.merges import stored_rows
 
 RAW_VIEW = "raw_product_shoes"
 
@@ -59,12 +60,12 @@ def chart_rows(chart: DataFrame) -> DataFrame:
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """A stored staging table in staging column order (partition columns moved back)."""
-    return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
+    return stored_rows(spark, path, STAGING_SCHEMA).select(*STAGING_COLUMNS)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """A stored fact table in fact column order (partition columns moved back)."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    return stored_rows(spark, path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def read_export_calls(spark: SparkSession, path: str) -> DataFrame:
