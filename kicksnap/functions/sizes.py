@@ -2,13 +2,15 @@
 
 A label such as ``US 9``, ``UKM8``, ``EU 42``, ``27 CM``, ``3.5Y`` or a bare ``42.5`` is split
 into a kids token, four unit flags and a number; a system is chosen; and the number is looked up
-in the chart of the product's size group.  The chart arrives as a column holding the group's rows
-(``array<struct<us, uk, eu, cm, uk_d, eu_d, cm_d>>``), so a listing converts all its sizes inside
-its own row, with no explode, regroup or shuffle.
+in the chart of the product's size group.  The chart arrives as a column of maps from numbers to US
+sizes (``chart_lookup``), so a listing converts all its sizes inside its own row, with no explode,
+regroup or shuffle, and no search through the chart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -165,70 +167,79 @@ def _eq(chart_value: Column, value: Column) -> Column:
     return chart_value == value.try_cast(COMPARE_TYPE)
 
 
-def _tagged(rows: Column, tag: str) -> Column:
-    return F.transform(rows, lambda r: F.struct(r["us"].alias("us"), F.lit(tag).alias("matched_as")))
+def _band_numbers(chart: Column, rules: Rules) -> Column:
+    """Every number of one decimal place that could lie within the tolerance of a chart row's centimetres."""
+    reach = rules.cm_tolerance + 0.1
 
+    def near(r: Column) -> Column:
+        tenths = F.sequence(F.floor((r["cm"] - reach) * 10), F.ceil((r["cm"] + reach) * 10))
+        return F.when(r["cm"].isNotNull(), F.transform(tenths, lambda t: (t / 10).try_cast(COMPARE_TYPE)))
 
-def chart_matches(analysed, chart, rules: Rules = INTENDED) -> Column:
-    """array<struct<us, matched_as>> of chart rows of the group that the size matches.
+    return F.flatten(F.filter(F.transform(chart, near), lambda numbers: numbers.isNotNull()))
 
-    UK and EU compare equal values, CM every row within the tolerance.  A bare number tries
-    EU, then UK, then CM and keeps the first system with a match (all matches under AS_WRITTEN).
-    """
-    a, chart = _c(analysed), _c(chart)
-    ops, system, num = a["ops"], a["system"], a["num"]
-    uk = _tagged(F.filter(chart, lambda r: _eq(r["uk_d"], ops["uk_num"])), "UK")
-    eu = _tagged(F.filter(chart, lambda r: _eq(r["eu_d"], ops["eu_num"])), "EU")
-    cm = _tagged(F.filter(chart, lambda r: _band(r, ops["cm_num"], rules)), "CM")
-    if rules.first_system_wins:
-        num_eu = _tagged(F.filter(chart, lambda r: _eq(r["eu_d"], num)), "EU")
-        num_uk = _tagged(F.filter(chart, lambda r: _eq(r["uk_d"], num)), "UK")
-        num_cm = _tagged(F.filter(chart, lambda r: _band(r, num, rules)), "CM")
-        bare = F.when(F.size(num_eu) > 0, num_eu).when(F.size(num_uk) > 0, num_uk).otherwise(num_cm)
-    else:
-        bare = F.transform(
-            F.filter(chart, lambda r: F.coalesce(_eq(r["eu_d"], num), F.lit(False))
-                     | F.coalesce(_eq(r["uk_d"], num), F.lit(False))
-                     | F.coalesce(_band(r, num, rules), F.lit(False))),
-            lambda r: F.struct(r["us"].alias("us"), F.lit("NUM").alias("matched_as")),
-        )
-    empty = F.array().cast("array<struct<us:string,matched_as:string>>")
-    return (
-        F.when(system == "UK", uk).when(system == "EU", eu).when(system == "CM", cm)
-        .when(system == "NUM", bare).otherwise(empty)
-    )
 
+def chart_lookup(chart, rules: Rules = INTENDED) -> Column:
+    """struct<UK, EU, CM, NUM> of map<number, array<struct<us, matched_as, size>>> for one group's chart rows.
 
-def convert_analysed(analysed, chart, rules: Rules = INTENDED) -> Column:
+    UK and EU hold the rows of equal value.  CM enters each row under every tenth within the tolerance.
+    NUM is for bare numbers where every match counts; where the first system wins, it is NULL.
+    ``size`` is the US size as text.  Made once per group, for labels with one decimal place at most.
+    """
+    chart = _c(chart)
+    uk, eu = (lambda r, n: _eq(r["uk_d"], n)), (lambda r, n: _eq(r["eu_d"], n))
+    cm = lambda r, n: _band(r, n, rules)
+    any_of = lambda r, n: F.greatest(*(F.coalesce(hit(r, n), F.lit(False)) for hit in (eu, uk, cm)))
+
+    def lookup(numbers: Column, hit: Callable[[Column, Column], Column], tag: str) -> Column:
+        known = F.array_distinct(F.filter(numbers, lambda n: n.isNotNull()))
+        rows = F.transform(known, lambda n: F.transform(
+            F.filter(chart, lambda r: hit(r, n)), lambda r: F.struct(r["us"].alias("us"), F.lit(tag).alias("matched_as"), r["size"].alias("size"))))
+        return F.map_from_arrays(known, rows)
+
+    uk_numbers, eu_numbers, cm_numbers = chart["uk_d"], chart["eu_d"], _band_numbers(chart, rules)
+    by_system = lookup(uk_numbers, uk, "UK"), lookup(eu_numbers, eu, "EU"), lookup(cm_numbers, cm, "CM")
+    bare = F.lit(None) if rules.first_system_wins else lookup(F.concat(uk_numbers, eu_numbers, cm_numbers), any_of, "NUM")
+    return F.struct(*(c.alias(name) for c, name in zip((*by_system, bare), ("UK", "EU", "CM", "NUM"))))
+
+
+def chart_matches(analysed, lookup, rules: Rules = INTENDED) -> Column:
+    """array<struct<us, matched_as, size>> of the chart rows that the size matches, from ``chart_lookup``.
+
+    A bare number tries EU, then UK, then CM and keeps the first system with a match (all matches
+    under AS_WRITTEN)."""
+    a, lookup = _c(analysed), _c(lookup)
+    system, ops, number = a["system"], a["ops"], a["num"].try_cast(COMPARE_TYPE)
+    bare = F.coalesce(*(lookup[s][number] for s in ("EU", "UK", "CM"))) if rules.first_system_wins else lookup["NUM"][number]
+    return F.coalesce(
+        F.when(system == "UK", lookup["UK"][ops["uk_num"].try_cast(COMPARE_TYPE)])
+        .when(system == "EU", lookup["EU"][ops["eu_num"].try_cast(COMPARE_TYPE)])
+        .when(system == "CM", lookup["CM"][ops["cm_num"].try_cast(COMPARE_TYPE)])
+        .when(system == "NUM", bare),
+        F.array().cast("array<struct<us:string,matched_as:string,size:string>>"))
+
+
+def convert_analysed(analysed, lookup, rules: Rules = INTENDED) -> Column:
     """array<string> of US sizes for an analysed label (may be empty, never holds NULL)."""
     a = _c(analysed)
     us = format_us_size(a["kids_num"], a["num"], rules)
     direct = F.when(us.isNotNull(), F.array(us)).otherwise(F.array().cast("array<string>"))
-    looked_up = F.filter(F.transform(chart_matches(a, chart, rules), lambda m: chart_us_size(m["us"], rules)),
-                         lambda s: s.isNotNull())
-    return F.when(a["system"] == "US", direct).otherwise(looked_up)
-
-
-def numeric_order(a: Column, b: Column) -> Column:
-    """Comparator for size strings: by numeric value, ties by text."""
-    x, y = a.try_cast("double"), b.try_cast("double")
-    return (
-        F.when(x < y, F.lit(-1)).when(x > y, F.lit(1))
-        .when(x.isNull() & y.isNotNull(), F.lit(1)).when(x.isNotNull() & y.isNull(), F.lit(-1))
-        .when(a < b, F.lit(-1)).when(a > b, F.lit(1)).otherwise(F.lit(0))
-    )
+    return F.when(a["system"] == "US", direct).otherwise(F.filter(chart_matches(a, lookup, rules)["size"], lambda s: s.isNotNull()))
 
 
 def sort_sizes(arr) -> Column:
-    """Distinct size strings sorted by numeric value, ties by text."""
-    return F.array_sort(F.array_distinct(_c(arr)), numeric_order)
+    """Distinct size strings sorted by numeric value, ties by text, and those without one last."""
+    def ranked(s: Column) -> Column:
+        number = s.try_cast("double")
+        return F.struct(number.isNull().alias("no_number"), number.alias("number"), s.alias("text"))
+
+    return F.array_sort(F.transform(F.array_distinct(_c(arr)), ranked))["text"]
 
 
-def listing_sizes(size_entries, brand, chart, rules: Rules = INTENDED) -> Column:
+def listing_sizes(size_entries, brand, lookup, rules: Rules = INTENDED) -> Column:
     """US sizes of one listing: every entry's label converted, NULLs dropped, distinct, sorted."""
     labels = F.filter(F.transform(_c(size_entries), size_label), lambda s: s.isNotNull())
     parsed = F.transform(labels, lambda s: parse_label(s, brand, rules))
     systems = F.transform(parsed, lambda p: with_system(p, rules))
     analysed = F.transform(systems, lambda p: with_operands(p, rules))
-    converted = F.transform(analysed, lambda a: convert_analysed(a, chart, rules))
+    converted = F.transform(analysed, lambda a: convert_analysed(a, lookup, rules))
     return sort_sizes(F.flatten(converted))

@@ -3,6 +3,8 @@ and write the converted sizes back, keeping every other key."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def once(value, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that it names several times, which Spark would otherwise compute each time."""
+    return F.get(F.transform(F.array(_c(value)), use), F.lit(0))
+
+
 def strict_json(text) -> Column:
     """The text as a variant if all of it is one JSON value, else NULL.
 
@@ -18,8 +25,11 @@ def strict_json(text) -> Column:
     the value breaks the array or changes its length."""
     end = "\u241f end"
     inside = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{end}"]')))
-    whole = (F.try_variant_get(inside, "$[1]", "string") == end) & F.try_variant_get(inside, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(inside, "$[0]", "variant"))
+
+    def whole(v: Column) -> Column:
+        return (F.try_variant_get(v, "$[1]", "string") == end) & F.try_variant_get(v, "$[2]", "variant").isNull()
+
+    return once(inside, lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))
 
 
 def parse_extra(extra_raw="extra") -> Column:
@@ -84,12 +94,11 @@ def size_container(v) -> Column:
 
 def entries(container) -> Column:
     """Entries of a container: array elements, or object values; [] for scalars and NULL."""
-    c = _c(container)
-    return F.coalesce(
+    return once(container, lambda c: F.coalesce(
         F.try_variant_get(c, "$", "array<variant>"),
         F.map_values(F.try_variant_get(c, "$", "map<string,variant>")),
         F.array().cast("array<variant>"),
-    )
+    ))
 
 
 def size_entries(v) -> Column:

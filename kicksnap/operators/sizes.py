@@ -18,8 +18,6 @@ from kicksnap.operators.dedup import preferred_chart_rows
 from kicksnap.rules import INTENDED, Rules
 from kicksnap.sources.sinks import materialize
 
-CHART_ELEMENT = "struct<us:string,uk:double,eu:double,cm:double,uk_d:decimal(18,6),eu_d:decimal(18,6),cm_d:decimal(18,6)>"
-
 
 def chart_rows(chart: DataFrame) -> DataFrame:
     """Preferred chart rows with exact-decimal copies of uk, eu and cm for comparisons."""
@@ -30,21 +28,20 @@ def chart_rows(chart: DataFrame) -> DataFrame:
     })
 
 
-def chart_by_group(chart: DataFrame) -> DataFrame:
-    """(grp, chart): the preferred rows of each group collected into one array per group."""
-    rows = chart_rows(chart)
+def chart_by_group(chart: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+    """(grp, chart): the preferred rows of each group, with their US ``size`` as text, as one array per group."""
+    rows = chart_rows(chart).withColumn("size", S.chart_us_size("us", rules))
     return rows.groupBy("grp").agg(
-        F.collect_list(F.struct("us", "uk", "eu", "cm", "uk_d", "eu_d", "cm_d")).alias("chart")
+        F.collect_list(F.struct("us", "size", "cm", "uk_d", "eu_d", "cm_d")).alias("chart")
     )
 
 
-def with_group_chart(df: DataFrame, chart: DataFrame, grp: str = "grp") -> DataFrame:
-    """Attach the chart array of each row's size group (empty when the group has no rows).
+def with_chart_lookup(df: DataFrame, chart: DataFrame, rules: Rules = INTENDED, out: str = "lookup") -> DataFrame:
+    """Attach the ``chart_lookup`` of each row's size group (NULL when the group has no rows).
 
-    Spark picks the join by the chart's size."""
-    groups = chart_by_group(chart).withColumnRenamed("grp", "__chart_grp")
-    joined = df.join(groups, df[grp] == groups["__chart_grp"], "left").drop("__chart_grp")
-    return joined.withColumn("chart", F.coalesce("chart", F.array().cast(f"array<{CHART_ELEMENT}>")))
+    It is made once per group, before the join; Spark picks the join by the chart's size."""
+    groups = chart_by_group(chart, rules).select(F.col("grp").alias("__chart_grp"), S.chart_lookup("chart", rules).alias(out))
+    return df.join(groups, df["grp"] == groups["__chart_grp"], "left").drop("__chart_grp")
 
 
 def explode_sizes(df: DataFrame, extra: str = "extra_v", keep=("id", "loaded_at")) -> DataFrame:
@@ -60,8 +57,8 @@ def size_rows(products: DataFrame) -> DataFrame:
 
 def convert_triples(triples: DataFrame, chart: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """For distinct (label, brand, grp) rows: ``us_sizes`` array<string> (empty when none)."""
-    analysed = S.analyse_labels(with_group_chart(triples, chart), "label", "brand", rules)
-    return analysed.withColumn("us_sizes", S.convert_analysed("a", "chart", rules)).drop("chart", "a")
+    analysed = S.analyse_labels(with_chart_lookup(triples, chart, rules), "label", "brand", rules)
+    return analysed.withColumn("us_sizes", S.convert_analysed("a", "lookup", rules)).drop("lookup", "a")
 
 
 def collect_sizes(rows: DataFrame, size_col: str = "us_size") -> DataFrame:
@@ -82,12 +79,12 @@ def attach_sizes(products: DataFrame, size_sets: DataFrame) -> DataFrame:
 
 def attach_sizes_inline(products: DataFrame, chart: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """Add ``sizes`` by converting each product row's entries against its group's chart in place."""
-    with_chart = with_group_chart(products, chart)
-    sizes = S.listing_sizes(size_entries("extra_v"), F.col("brand_norm"), F.col("chart"), rules)
+    with_chart = with_chart_lookup(products, chart, rules)
+    sizes = S.listing_sizes(size_entries("extra_v"), F.col("brand_norm"), F.col("lookup"), rules)
     # Sizes are attached by (dwid, id); a row missing either key never receives any.
     unkeyed = F.col("dwid").isNull() | F.col("id").isNull()
     sizes = F.when(unkeyed, F.array().cast("array<string>")).otherwise(sizes)
-    return with_chart.withColumn("sizes", sizes).drop("chart")
+    return with_chart.withColumn("sizes", sizes).drop("lookup")
 
 
 def attach_sizes_exploded(products: DataFrame, chart: DataFrame, rules: Rules = INTENDED,

@@ -84,7 +84,7 @@ def filter_priced(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_extra(spark: SparkSession, folder: str) -> DataFrame:
     df = scrapes(spark, folder).withColumn("v", V.parse_extra("extra"))
-    return df.select("extra", F.try_parse_json("extra").isNotNull().alias("parsed"),
+    return df.select("extra", V.strict_json("extra").isNotNull().alias("parsed"),
                      V.json_kind("v").alias("kind"), V.object_keys("v").alias("keys"))
 
 

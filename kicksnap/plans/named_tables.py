@@ -3,15 +3,18 @@
 ``raw.raw_product_shoes`` is a view of the landing files; ``staging.shoe_size_map``,
 ``staging.stg_product_shoes`` and ``marts.fact_product_shoes`` are tables.  Every build writes a new
 folder and then points the table's name at it, so readers see the old table until the new one is
-complete.  Older folders stay until someone removes them.
+complete.  Older folders stay until someone removes them.  If a name already belongs to a view or to a
+table of other columns, that relation is kept under a new name.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import stage_listings
@@ -30,11 +33,25 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _same_columns(one: StructType, other: StructType) -> bool:
+    return [(f.name, f.dataType) for f in one] == [(f.name, f.dataType) for f in other]
+
+
+def set_aside(spark: SparkSession, name: str) -> None:
+    """Free ``name``: the relation that has it is called ``<name>_replaced_<12 characters>`` from now on."""
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"ALTER {kind} {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:12]}")
+
+
 def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str, cluster_by=()) -> DataFrame:
     """Write ``df`` to a new folder below ``root``, let ``name`` mean that folder, and read it by name."""
-    path = f"{root}/{name}/{new_work_dir(spark, 'build').rsplit('-', 1)[1]}"
+    path = f"{root}/{name}/{uuid.uuid4().hex[:12]}"
     write_clustered(df, path, cluster_by)
-    if spark.catalog.tableExists(name):
+    known = spark.catalog.tableExists(name)
+    if known and (spark.catalog.getTable(name).tableType != "EXTERNAL" or not _same_columns(spark.table(name).schema, df.schema)):
+        set_aside(spark, name)
+        known = False
+    if known:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
     else:
         spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
@@ -46,6 +63,8 @@ def build_tables(spark: SparkSession, scrapes_path: str, chart_path: str, root:
     for schema in ("raw", "staging", "marts"):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{root}/{schema}')}")
     columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_SCHEMA)
+    if spark.catalog.tableExists(RAW) and spark.catalog.getTable(RAW).tableType != "VIEW":
+        set_aside(spark, RAW)
     spark.sql(f"CREATE OR REPLACE VIEW {RAW} AS SELECT {columns} FROM parquet.`{scrapes_path}`")
     chart = replace_table(spark, CHART, spark.read.schema(CHART_SCHEMA).parquet(chart_path), root)
     staging = replace_table(spark, STAGING, stage_listings(spark.table(RAW), chart_rows(chart)), root, PARTITION_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kicksnap.functions import sizes as S
 from kicksnap.functions.variant import size_entries
 from kicksnap.operators.listing import filter_priced
-from kicksnap.operators.sizes import attach_sizes_exploded, convert_triples, with_group_chart
+from kicksnap.operators.sizes import attach_sizes_exploded, convert_triples, with_chart_lookup
 from kicksnap.plans.listing_queries import scrape_entries, scrapes
 from kicksnap.plans.staging import product_days
 from kicksnap.rules import AS_WRITTEN, INTENDED, Rules
@@ -51,9 +51,8 @@ def convert_size_labels_as_written(spark: SparkSession, folder: str) -> DataFram
 def _matches(spark: SparkSession, folder: str, systems, rules: Rules = INTENDED) -> DataFrame:
     triples = S.analyse_labels(label_triples(spark, folder), "label", "brand", rules)
     chosen = triples.where(F.col("a.system").isin(*systems))
-    with_chart = with_group_chart(chosen, chart(spark, folder))
-    return with_chart.select("label", "brand", "grp",
-                             F.explode_outer(S.chart_matches("a", "chart", rules)).alias("m"))
+    with_chart = with_chart_lookup(chosen, chart(spark, folder), rules)
+    return with_chart.select("label", "brand", "grp", F.explode_outer(S.chart_matches("a", "lookup", rules)).alias("m"))
 
 
 def convert_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,11 +95,13 @@ def rules_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Priced product-days whose US size lists differ between the intended and as-written rules.
 
     Both lists are computed in the same pass over each row."""
-    days = with_group_chart(_priced_days(spark, folder), chart(spark, folder))
+    days, sizes = _priced_days(spark, folder), chart(spark, folder)
+    for name, rules in (("lookup", INTENDED), ("lookup_as_written", AS_WRITTEN)):
+        days = with_chart_lookup(days, sizes, rules, name)
     entries = size_entries("extra_v")
     both = days.withColumns({
-        "intended": S.listing_sizes(entries, F.col("brand_norm"), F.col("chart"), INTENDED),
-        "as_written": S.listing_sizes(entries, F.col("brand_norm"), F.col("chart"), AS_WRITTEN),
+        "intended": S.listing_sizes(entries, F.col("brand_norm"), F.col("lookup"), INTENDED),
+        "as_written": S.listing_sizes(entries, F.col("brand_norm"), F.col("lookup_as_written"), AS_WRITTEN),
     })
     differ = both.where(~F.col("intended").eqNullSafe(F.col("as_written")))
     return differ.select("dwid", "id", F.col("brand_norm").alias("brand"), "grp",

@@ -82,6 +82,27 @@ def test_named_tables_are_replaced(spark):
     assert spark.table(FACT).columns == FACT_COLUMNS
 
 
+def test_named_tables_replace_other_relations(spark):
+    root, folder = new_work_dir(spark, "test-other"), new_work_dir(spark, "test-landing")
+    scrapes_df(spark, [scrape("A", "2024-01-01 10:00:00")]).write.parquet(f"{folder}/scrapes")
+    chart_df(spark).withColumnRenamed("cm", "mondo_cm").write.parquet(f"{folder}/chart")
+    for name in ("raw.raw_product_shoes", "staging.shoe_size_map", "staging.stg_product_shoes", FACT):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
+        for kind in ("VIEW", "TABLE"):
+            if spark.catalog.tableExists(name) and (spark.catalog.getTable(name).tableType == "VIEW") == (kind == "VIEW"):
+                spark.sql(f"DROP {kind} {name}")
+    path = new_work_dir(spark, "test-columns")
+    spark.range(3).write.parquet(path)
+    spark.sql(f"CREATE TABLE raw.raw_product_shoes (id BIGINT) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE staging.shoe_size_map (id BIGINT) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE VIEW {FACT} AS SELECT 1 AS one")
+    got = build_tables(spark, f"{folder}/scrapes", f"{folder}/chart", root).collect()
+    assert [(r["kind"], r["row_count"]) for r in got] == [("view", 1), ("table", 3), ("table", 1), ("table", 1)]
+    assert spark.table(FACT).columns == FACT_COLUMNS
+    kept = [t.name for t in spark.catalog.listTables("staging") if t.name.startswith("shoe_size_map_replaced_")]
+    assert spark.table(f"staging.{kept[0]}").count() == 3
+
+
 def _row(dwid, title="t", extra="{}", price=1.0):
     return ("nike", dwid, 2024, 1, 1, "A", title, "s", "u", None, price, 1.0, "men", "adult", extra)
 
