@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+LONG_WORD = 64
 _ODD = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _MASK = (1 << 64) - 1
@@ -120,6 +122,17 @@ def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word.
+
+    Different long stretches can be written on purpose so that their sums agree, so a word of more than
+    LONG_WORD bytes gets a cryptographic hash."""
+    out = stretch_hash(prefix_sums(BYTE_CODES[data]), first, end)
+    for i in np.flatnonzero(end - first > LONG_WORD):
+        out[i] = int.from_bytes(blake2b(data[first[i] : end[i]].tobytes(), digest_size=8).digest(), "little")
+    return out
+
+
 def runs_of_equal_minimum(codes: np.ndarray, starts: np.ndarray, window: int, gram: int):
     """Cut each row's windows of ``window`` codes into runs that share their least gram hash.
 

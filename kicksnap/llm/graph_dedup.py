@@ -41,7 +41,7 @@ def branch_edges(docs: DataFrame, judged: DataFrame, window: int) -> DataFrame:
                 [*repeats.DOC, "start", "open", "edge"])
 
     return repeats.with_lists(docs, judged.where("open or example"), fields, "inner").mapInArrow(
-        unfold, "doc_id long, version int, start int, open boolean, edge long")
+        unfold, "doc_id long, version long, start int, open boolean, edge long")
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:

@@ -107,11 +107,11 @@ def draw(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) ->
     """At most ``rows`` rows (lang, text) of each ``lang``, drawn by a hash of ``doc_id``.
 
     Of texts of more than ``longest`` bytes, a stretch from the middle is taken, which is no longer
-    than that.  Null texts and languages are passed over.
+    than that.  Null languages and texts without letters are passed over and take no places.
     Rows are counted first, so that only about twice as many as are drawn have to be ordered,
     however many there are.
     """
-    labelled = labelled.where("lang is not null").withColumn("_draw", F.xxhash64("doc_id"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_draw", F.xxhash64("doc_id"))
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
     share = F.col("_draw") / F.lit(2.0**64) + 0.5
     front = labelled.join(F.broadcast(sizes), "lang").where(share * F.col("_rows") <= 2 * rows + 100)
@@ -119,7 +119,7 @@ def draw(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) ->
     middle = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - characters) / 2).cast("int")), F.lit(characters))
     front = front.select("lang", "_draw", F.when(F.octet_length("text") <= longest, F.col("text")).otherwise(middle).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("_draw", "text"))
-    return front.withColumn("_place", place).where((F.col("_place") <= rows) & F.col("text").isNotNull()).select("lang", "text")
+    return front.withColumn("_place", place).where(F.col("_place") <= rows).select("lang", "text")
 
 
 def fit(labelled: DataFrame, rows: int = FIT_ROWS, longest: int = FIT_BYTES) -> LanguageModel:

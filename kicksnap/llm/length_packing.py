@@ -53,7 +53,7 @@ class WordIds:
     def of_rows(self, data: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every row, each row closed by ``end_id``, and where rows start in them."""
         first, end = flat.word_bounds(data, starts)
-        hashes = flat.stretch_hash(flat.prefix_sums(flat.BYTE_CODES[data]), first, end)
+        hashes = flat.word_hashes(data, first, end)
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MOST_WORDS:
             self.forget()
@@ -100,8 +100,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end
                  pa.array(parts if with_ids else [None] * len(parts), pa.list_(pa.int32()))],
                 [*PIECE, "ids"])
 
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
-    return keyed.mapInArrow(cut, "doc_id long, version int, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    return keyed.mapInArrow(cut, "doc_id long, version long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

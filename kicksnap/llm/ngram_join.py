@@ -42,7 +42,7 @@ def ngram_sets(data: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray
     data = LOWER[data]
     first, end = flat.word_bounds(data, starts)
     word_at = np.searchsorted(first, starts)
-    sums = flat.prefix_sums(flat.stretch_hash(flat.prefix_sums(flat.BYTE_CODES[data]), first, end))
+    sums = flat.prefix_sums(flat.word_hashes(data, first, end))
     words = np.diff(word_at)
     many = np.where(words >= n, words - n + 1, np.minimum(words, 1))
     row = np.repeat(np.arange(len(words)), many)
@@ -93,7 +93,7 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * many, pa.int32()), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], pa.array(size), pa.array(key), lists], [*DOC, "n_shingles", "set_key", "keys"])
 
-    return docs.mapInArrow(describe, "doc_id long, version int, n_shingles long, set_key long, keys array<long>")
+    return docs.mapInArrow(describe, "doc_id long, version long, n_shingles long, set_key long, keys array<long>")
 
 
 def tree_join(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -239,7 +239,7 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     own = [F.when(F.col("n_shingles") == 0, F.col(c)).alias(f"own_{c}") for c in DOC]
     first = linked.groupBy("component_id", *own).agg(F.min(F.struct(*DOC)).alias("first")).select("first.*")
     first = stored(first, "first-of-each")
-    keyed = docs.withColumn("version", F.hash("text"))
+    keyed = docs.withColumn("version", F.xxhash64("text"))
     kept = keyed.join(first, same(keyed, first, DOC)).select(*(keyed[c] for c in keyed.columns))
     again = linked.groupBy(*DOC).agg(F.count("*").alias("n")).where("n > 1").select(*DOC)
     if not again.isEmpty():

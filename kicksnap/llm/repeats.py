@@ -33,11 +33,11 @@ def byte_units(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
 def word_units(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word, and each row's first word."""
     first, end = flat.word_bounds(data, starts)
-    return flat.stretch_hash(flat.prefix_sums(flat.BYTE_CODES[data]), first, end), np.searchsorted(first, starts)
+    return flat.word_hashes(data, first, end), np.searchsorted(first, starts)
 
 
 def versioned(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
 
 
 def find_runs(docs: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
@@ -51,7 +51,7 @@ def find_runs(docs: DataFrame, units: Units, window: int, gram: int) -> DataFram
                 [*ids.columns, pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(least), pa.array(stretch), pa.array(within)],
                 [*DOC, "first", "windows", "least", "stretch", "within"])
 
-    return docs.mapInArrow(cut, "doc_id long, version int, first int, windows int, least long, stretch long, within boolean")
+    return docs.mapInArrow(cut, "doc_id long, version long, first int, windows int, least long, stretch long, within boolean")
 
 
 def judge_runs(runs: DataFrame) -> DataFrame:

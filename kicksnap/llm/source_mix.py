@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int
     Returns doc_id, version (a hash of the text), source, size, source_size, target and taken.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", F.hash("text").alias("version"), "source", size.alias("size")), "mix-sizes")
+    sized = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), "source", size.alias("size")), "mix-sizes")
     sources = stored(source_targets(sized, weights, passes), "mix-sources")
     blocks = draw_slots(sources, block).groupBy("source_no", "block").agg(
         F.count_if(F.col("words") == F.col("length")).alias("times"),
@@ -111,6 +111,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
         (F.sum("taken") / F.sum("size")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", "version", F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
     mixed = mixed.select("doc_id", "version", F.floor(F.col("share") + draw).cast("int").alias("copies")).where("copies > 0")
-    keyed = docs.withColumn("version", F.hash("text"))
+    keyed = docs.withColumn("version", F.xxhash64("text"))
     joined = keyed.join(mixed, same(keyed, mixed, ["doc_id", "version"]))
     return joined.withColumn("_copy", F.explode(F.expr("sequence(1, copies)"))).select(*(keyed[c] for c in docs.columns))

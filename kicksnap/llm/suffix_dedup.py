@@ -111,10 +111,10 @@ def stretches(docs: DataFrame, judged: DataFrame, window: int) -> DataFrame:
                 [*repeats.DOC, "first", "open", "split", "shard", "stretch"])
 
     return repeats.with_lists(docs, need, fields, "inner").mapInArrow(
-        take, "doc_id long, version int, first int, open boolean, split boolean, shard long, stretch binary")
+        take, "doc_id long, version long, first int, open boolean, split boolean, shard long, stretch binary")
 
 
-FOUND = "doc_id long, version int, start int, stop int, print long, shard long, twice boolean"
+FOUND = "doc_id long, version long, start int, stop int, print long, shard long, twice boolean"
 
 
 def shard_repeats(window: int):
@@ -199,6 +199,6 @@ def without_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     All rows and other columns stay as they are; a null text becomes an empty one.
     """
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text", others)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text", others)
     cut = repeats.cut_spans(rows, repeated_spans(repeats.versioned(docs), window), by_word=False, with_text=True)
     return cut.select(*(F.col("kept_text").alias(c) if c == "text" else F.col(f"others.{c}") for c in docs.columns))

@@ -85,3 +85,10 @@ def test_long_texts_teach(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert L.fit(labelled, longest=64).languages == ["en", "fr"]
     assert {len(r.text) for r in L.draw(labelled, longest=64).where("lang = 'fr'").collect()} == {16}
+
+
+def test_null_texts_take_no_places_among_learned_rows(spark):
+    rows = [(i, None if i % 2 else "123", "xx") for i in range(3000)] + [(5000 + i, "zyx wvu " * 9, "xx") for i in range(15)]
+    rows += [(6000 + i, "abc def " * 9, "yy") for i in range(15)]
+    out = L.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20).where("doc_id >= 5000")
+    assert {(r.lang, r.lang_pred) for r in out.collect()} == {("xx", "xx"), ("yy", "yy")}
