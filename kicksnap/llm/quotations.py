@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote each other, and take the quotes out.
 
 Lines that begin with ``>`` quote another message; several marks quote what that one quoted.  The
-paragraphs of each level are hashed, whatever their line breaks and case.  The rarest of them lead to
-the messages that may be quoted; of these, the one that wrote most of what is quoted is taken, and
-among equals the one that itself quoted what stands at the next level.  What a message quotes directly
+paragraphs of each level are hashed, whatever their line breaks and case.  The message that wrote most
+of what is quoted is taken, and among equals the one that itself quoted what stands at the next level.
+The rarest paragraph leads to it first; a more frequent one is followed only if those from it on are
+longer than what was found so far, so that greetings and signatures seldom are.  What a message quotes directly
 is what it replies to; what it quotes at the next level is what that message replied to.
 """
 
@@ -19,10 +20,6 @@ from pyspark.sql import functions as F
 
 from kicksnap.llm.work import stored
 
-SEEDS = 3
-"""Rarest passages of a quotation that lead to messages which may be quoted."""
-RARE = 64
-"""Different messages that a passage may lead to if a rarer one is quoted with it."""
 MARKS = re.compile(r"[ \t]*(?:>[ \t]?)+")
 INTRODUCTION = re.compile(r"\b(wrote|writes|schrieb|escribió|a écrit)\s?:\s*$")
 """The line that names whom a message quotes, in common mail programs."""
@@ -94,17 +91,36 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
     alone = F.struct("own", F.slice("next", 1, 0).alias("next"))
     asked = asked.select("message", "level", F.explode(F.array_distinct(F.array(F.struct("own", "next"), alone))).alias("ask"))
     asked = stored(asked.select("message", "level", F.xxhash64("ask").alias("question"), "ask.*"), "quotations")
-    questions = asked.groupBy("question").agg(F.first("own").alias("own"), F.first("next").alias("next"), F.max("message").alias("last"))
-
-    known = keys.groupBy("key").agg(F.count(F.lit(1)).alias("writers"), F.min("original").alias("earliest"))
-    leads = questions.select("question", "last", F.explode(F.concat("own.key", "next.key")).alias("key")).join(known, "key").where("earliest < last")
-    leads = leads.groupBy("question").agg(F.array_sort(F.collect_list(F.struct("writers", "key"))).alias("leads"))
-    leads = leads.select("question", F.posexplode(F.slice("leads", 1, SEEDS))).where((F.col("pos") == 0) | (F.col("col.writers") <= RARE))
-    pairs = leads.select("question", "col.key").join(keys, "key").join(questions.drop("last"), "question")
-    shared = lambda asked, has: F.expr(f"aggregate(filter({asked}, s -> array_contains({has}, s.key)), 0L, (n, s) -> n + s.length)")
-    weighed = pairs.select("question", "original", "quoted", shared("own", "wrote").alias("length"), shared("next", "quoted").alias("around")).where("length > 0")
-    around = F.when((F.col("around") > 0) | (F.size("quoted") == 0), F.col("around")).otherwise(-1)
-    weighed = weighed.groupBy("question", "length", around.alias("around")).agg(F.min("original").alias("original"))
+    questions = asked.groupBy("question").agg(F.first("own").alias("own"), F.first("next").alias("next"), F.min("message").alias("first"), F.max("message").alias("last"))
+
+    quotes_nothing = F.when(F.size("quoted") == 0, F.col("original"))
+    known = keys.groupBy("key").agg(F.count(F.lit(1)).alias("writers"), F.min("original").alias("earliest"), F.min(quotes_nothing).alias("starter"))
+    lengths = F.expr("concat(transform(own, s -> struct(s.key, s.length as own, 0 as next)), transform(next, s -> struct(s.key, 0 as own, s.length as next)))")
+    leads = questions.select("question", "first", "last", F.inline(lengths)).join(known, "key").where("earliest < last")
+    leads = leads.groupBy("question", "first").agg(F.array_sort(F.collect_list(F.struct("writers", "key", "own", "next", "earliest", "starter"))).alias("leads"))
+    rest = lambda part: F.expr(f"aggregate(slice(leads, place + 1, size(leads)), 0L, (n, s) -> n + s.{part})").alias(f"{part}_left")
+    leads = leads.select("*", F.posexplode("leads").alias("place", "lead")).select(
+        "question", "first", "place", (F.col("place") == F.size("leads") - 1).alias("at_end"), "lead.*", rest("own"), rest("next")).where("own_left > 0")
+    leads = stored(leads, "leads")
+
+    def weigh(leads: DataFrame) -> DataFrame:
+        """How much the writers of each question's ``leads`` wrote of what it quotes.
+
+        Whoever wrote its last, most frequent passage and no other is told by that alone."""
+        pairs = leads.where("not at_end").select("question", "key").join(keys, "key").join(questions.select("question", "own", "next"), "question")
+        shared = lambda asked, has: F.expr(f"aggregate(filter({asked}, s -> array_contains({has}, s.key)), 0L, (n, s) -> n + s.length)")
+        found = pairs.select("question", "original", "quoted", shared("own", "wrote").alias("length"), shared("next", "quoted").alias("around")).where("length > 0")
+        around = F.when((F.col("around") > 0) | (F.size("quoted") == 0), F.col("around")).otherwise(-1)
+        only = leads.where("at_end and own > 0").selectExpr("question", "own as length", "inline(array(struct(-1L as around, earliest as original), struct(0L as around, starter as original)))")
+        found = found.select("question", "length", around.alias("around"), "original").unionByName(only.where("original is not null"))
+        return found.groupBy("question", "length", "around").agg(F.min("original").alias("original"))
+
+    rarest = stored(weigh(leads.where("place = 0")), "rarest-leads")
+    best = rarest.join(leads.where("place = 0").select("question", "first"), "question").where("original < first")
+    best = best.groupBy("question").agg(F.max(F.struct("length", "around")).alias("best"))
+    further = leads.where("place > 0").join(best, "question", "left").where(
+        F.col("best").isNull() | (F.struct(F.col("own_left").alias("length"), F.col("next_left").alias("around")) >= F.col("best")))
+    weighed = rarest.unionByName(weigh(further.drop("best")))
 
     matched = asked.select("message", "level", "question").join(weighed, "question").where("original < message")
     best = matched.groupBy("message", "level").agg(F.min(F.struct(-F.col("length"), -F.col("around"), "original")).alias("best"))

@@ -1,5 +1,7 @@
 """Reply order and texts without quotes, on messages made up for the test."""
 
+import random
+
 from kicksnap.llm.quotations import levels, link_quotations
 
 SCHEMA = "message_id long, sent long, role string, text string, parent_id string, turn string"
@@ -63,3 +65,33 @@ def test_short_messages_are_told_by_what_they_quote(spark):
                  (3 * i + 2, 3 * i + 2, "user", f"Good to know, number {i}.\n{quote('はい。')}\n{quote(question, 2)}", None, None)]
     got = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: i - 1 if i % 3 else None for i in range(300)}
+
+
+def test_the_main_writer_is_found_behind_rarer_passages(spark):
+    """A reply quotes one long paragraph of message 1, which message 2 forwarded, and three short ones of message 3."""
+    long, short = "This long paragraph says all that there is to say about the matter at hand. " * 3, ["Yes, do.", "On Monday.", "At ten."]
+    rows = [(1, 10, "user", long), (2, 20, "user", f"{long}\n\nForwarded to you."), (3, 30, "user", "\n\n".join(short)),
+            (4, 40, "user", "I agree.\n\n" + "\n>\n".join(map(quote, [long, *short])))]
+    got = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: None, 4: 1}
+
+
+def test_equals_weighing_every_message(spark):
+    """Messages of a few frequent and many rare paragraphs, each quotation held against all earlier messages."""
+    rng = random.Random(3)
+    frequent = [f"frequent {'x' * n}" for n in (4, 30, 60)]
+    rows, said = [], {}
+    for i in range(160):
+        own = [p for p in frequent if rng.random() < 0.5] + [f"own paragraph {i} {'y' * rng.randrange(40)}"] * (rng.random() < 0.7)
+        own = own or [frequent[0]]
+        quoted = []
+        if i and rng.random() < 0.7:
+            quoted = [p for j in rng.sample(range(i), min(i, rng.choice([1, 1, 2]))) for p in said[j]]
+            quoted = [p for p in dict.fromkeys(quoted) if rng.random() < 0.8]
+        said[i] = own
+        rows.append((i, i, "user", "\n\n".join(own) + "\n\n" + "\n>\n".join(map(quote, quoted)), quoted))
+    got = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame([r[:4] for r in rows], "message_id long, sent long, role string, text string")).collect()}
+    for i, _, _, _, quoted in rows:
+        weight = {j: sum(len(p) for p in quoted if p in said[j]) for j in range(i)}
+        most = max(weight.values(), default=0)
+        assert (got[i] is None) if not most else weight[got[i]] == most
