@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kicksnap.functions.normalize import date_key
+from kicksnap.operators.day_checks import stored_quality_report
 from kicksnap.operators.dedup import latest_product_state
 from kicksnap.operators.incremental import mark_value, merge_current, merge_upsert, rows_of_days, touched_days
-from kicksnap.operators.quality import quality_report
 from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import late_listings, stage_listings
 from kicksnap.rules import INTENDED, Rules
@@ -46,6 +46,10 @@ class TablePaths:
     def fact(self) -> str:
         return f"{self.root.rstrip('/')}/{FACT_TABLE}"
 
+    @property
+    def checks(self) -> str:
+        return f"{self.root.rstrip('/')}/quality_checks"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished write left a table at ``path``."""
@@ -175,4 +179,4 @@ def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str,
             write_full(daily_fact(staging, keys_unique=unique), paths.fact, PARTITION_COLUMNS)
         else:
             bring_fact_up_to_date(spark, staging, paths.fact, year, month, day, all_days=all_days)
-    return quality_report(read_staging(spark, paths.staging), read_fact(spark, paths.fact))
+        return stored_quality_report(read_staging(spark, paths.staging), read_fact(spark, paths.fact), paths.checks)
