@@ -22,12 +22,12 @@ from kicksnap.operators.incremental import mark_value, merge_current, merge_upse
 from kicksnap.plans.fact import daily_fact
 from kicksnap.plans.staging import late_listings, stage_listings
 from kicksnap.rules import INTENDED, Rules
-from kicksnap.schemas import PARTITION_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
+from kicksnap.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from kicksnap.sources.folders import path_exists
 from kicksnap.sources.loads import finish_load, start_load
 from kicksnap.sources.locks import sole_writer
-from kicksnap.sources.merges import place_merges, replace_days
-from kicksnap.sources.sinks import append_rows, materialize, write_full
+from kicksnap.sources.merges import place_merges, replace_days, replace_table, was_published
+from kicksnap.sources.sinks import append_rows, materialize
 from kicksnap.sources.tables import read_fact, read_staging
 
 STAGING_TABLE = "stg_product_shoes"
@@ -100,13 +100,18 @@ def matching_days(existing: DataFrame, source: DataFrame, keys: Sequence[str]) -
 
 
 def merge_days(spark: SparkSession, source: DataFrame, path: str, read: Callable[[SparkSession, str], DataFrame],
-               keys: Sequence[str], after: int | None = None) -> None:
+               keys: Sequence[str], after: int | None = None, batch: str = "") -> None:
     """Upsert the stored rows of ``source`` on ``keys``, rewriting only the day partitions that hold
     or get one of them.  A row may move to another day; a partition that loses all rows is emptied.
 
     With ``after``, stored rows of later days are what an unfinished load left: ``source`` holds
-    those days whole and takes their place, rows without a key included."""
+    those days whole and takes their place, rows without a key included.
+
+    A ``batch`` with a name is merged once: if a merge of that name has stopped, it is completed, and rows
+    without a key, which match nothing stored, are not added again."""
     place_merges(spark, path, read(spark, path).schema)
+    if batch and was_published(spark, path, batch):
+        return
     existing = read(spark, path)
     later = F.lit(False) if after is None else F.coalesce(date_key("year", "month", "day") > F.lit(after), F.lit(False))
     touched = touched_days(source).unionByName(matching_days(existing, source, keys))
@@ -115,12 +120,12 @@ def merge_days(spark: SparkSession, source: DataFrame, path: str, read: Callable
     days = touched.distinct().collect()
     if days:
         merged = merge_upsert(rows_of_days(existing.where(~later), days), source, keys, check=False)
-        replace_days(spark, merged, path, days)
+        replace_days(spark, merged, path, days, batch)
 
 
-def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str) -> None:
-    """Upsert fact rows on (id, dwid)."""
-    merge_days(spark, materialize(spark, source, "fact-source"), fact_path, read_fact, ["id", "dwid"])
+def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str, batch: str = "") -> None:
+    """Upsert fact rows on (id, dwid); a named ``batch`` only once, however often its merge is started."""
+    merge_days(spark, materialize(spark, source, "fact-source"), fact_path, read_fact, ["id", "dwid"], batch=batch)
 
 
 def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: str,
@@ -168,7 +173,9 @@ def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str,
             # Should this run stop before the fact is written, the next one merges from here on.
             start_load(spark, paths.fact, 0 if first else mark_value(read_fact(spark, paths.fact)))
         if first:
-            write_full(stage_listings(raw, chart, rules), paths.staging, PARTITION_COLUMNS)
+            load = start_load(spark, paths.staging, 0)
+            replace_table(spark, stage_listings(raw, chart, rules), paths.staging)
+            finish_load(spark, paths.staging, load)
         else:
             stage_new_days(spark, raw, chart, paths.staging, rules)
         writer.check()
@@ -176,7 +183,9 @@ def daily_run(spark: SparkSession, raw: DataFrame, chart: DataFrame, root: str,
         # Staging written by this job and keyed on dwid holds one row per dwid, so per (id, dwid).
         unique = rules.staging_key_is_dwid and first
         if first or not table_exists(spark, paths.fact):
-            write_full(daily_fact(staging, keys_unique=unique), paths.fact, PARTITION_COLUMNS)
+            load = start_load(spark, paths.fact, 0)
+            replace_table(spark, daily_fact(staging, keys_unique=unique), paths.fact)
+            finish_load(spark, paths.fact, load)
         else:
             bring_fact_up_to_date(spark, staging, paths.fact, year, month, day, all_days=all_days)
         return stored_quality_report(read_staging(spark, paths.staging), read_fact(spark, paths.fact), paths.checks)

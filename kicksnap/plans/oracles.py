@@ -3,8 +3,10 @@ the tables registered as views under their own names.  Tests compare each query
 
 from __future__ import annotations
 
+from kicksnap.plans import assortment_queries as ASQ
 from kicksnap.plans import listing_queries as LQ
 from kicksnap.plans import price_queries as PQ
+from kicksnap.plans import publishing as PUB
 from kicksnap.plans import size_queries as SQ
 from kicksnap.plans import stock_queries as STK
 from kicksnap.plans import table_queries as TQ
@@ -47,6 +49,9 @@ def reference_sql() -> dict[str, str]:
         "unconverted_sizes": SQ.UNCONVERTED_SIZE_LABELS_SQL,
         "price_history": PQ.PRICE_HISTORY_SQL,
         "size_availability": STK.SIZE_AVAILABILITY_SQL,
+        "assortment_changes": ASQ.LISTING_CHANGES_SQL,
+        "ids_shared_by_brands": ASQ.SHARED_IDS_SQL,
+        "publish_checked_fact": PUB.BROKEN_TESTS_SQL,
         "dedup_staging": TQ.STAGING_ONE_PER_DWID_SQL,
         "latest_product_state": TQ.LATEST_STATE_PER_BRAND_AND_ID_SQL,
         "dedup_fact": TQ.FACT_ONE_PER_KEY_SQL,

@@ -32,10 +32,17 @@ def _unfinished(spark: SparkSession, table: str) -> list[str]:
     return [n.removesuffix(_STARTED) for n in names if n.endswith(_STARTED) and n.removesuffix(_STARTED) not in done]
 
 
+def record_load(spark: SparkSession, table: str, mark: int) -> Load:
+    """Record that days from ``mark`` on are being loaded.  Loads that never finished stay open."""
+    name = f"{mark}-{uuid.uuid4().hex[:12]}"
+    create_file(spark, f"{table}/_loads/{name}{_STARTED}")
+    return Load(mark, (name,))
+
+
 def start_load(spark: SparkSession, table: str, mark: int) -> Load:
     """Record a load of the days after ``mark``.  It starts from the lowest mark of its own and of
     the loads that never finished."""
-    create_file(spark, f"{table}/_loads/{mark}-{uuid.uuid4().hex[:12]}{_STARTED}")
+    record_load(spark, table, mark)
     names = _unfinished(spark, table)
     return Load(min(int(name.split("-")[0]) for name in names), tuple(names))
 

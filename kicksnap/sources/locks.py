@@ -54,9 +54,9 @@ def _check_free(spark: SparkSession, folder: str, last: int) -> None:
         raise TablesBusyError(f"{folder} is being written by {held['owner']}, until {until} at the latest ({path})")
 
 
-@contextmanager
-def sole_writer(spark: SparkSession, folder: str, hours: float = HOURS) -> Iterator[Writer]:
-    """Hold the tables below ``folder`` for at most ``hours``.  Raises TablesBusyError if another run does."""
+def take_tables(spark: SparkSession, folder: str, hours: float = HOURS) -> Writer:
+    """Become the writer of the tables below ``folder`` for at most ``hours``.  Raises TablesBusyError if
+    another run is."""
     last = _last_number(spark, folder)
     _check_free(spark, folder, last)
     owner = f"{spark.sparkContext.sparkUser()}, application {spark.sparkContext.applicationId}"
@@ -65,7 +65,14 @@ def sole_writer(spark: SparkSession, folder: str, hours: float = HOURS) -> Itera
         create_file(spark, path, json.dumps({"owner": owner, "until": time.time() + hours * 3600}))
     except FileExistsError as error:
         raise TablesBusyError(f"another run has just begun to write {folder} ({path})") from error
+    return Writer(spark, folder, last + 1)
+
+
+@contextmanager
+def sole_writer(spark: SparkSession, folder: str, hours: float = HOURS) -> Iterator[Writer]:
+    """``take_tables``, and let others have them when done."""
+    writer = take_tables(spark, folder, hours)
     try:
-        yield Writer(spark, folder, last + 1)
+        yield writer
     finally:
-        create_file(spark, f"{path}.released")
+        create_file(spark, f"{folder}/_writers/{writer.number}.released")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kicksnap.schemas import PARTITION_COLUMNS
-from kicksnap.sources.folders import create_file, file_names, read_file, remove_own_folder
+from kicksnap.sources.folders import create_file, file_names, path_exists, read_file, remove_own_folder
 from kicksnap.sources.sinks import clear_partition, write_full, write_touched_partitions
 
 Day = tuple[int | None, ...]
@@ -64,10 +64,15 @@ def place_merges(spark: SparkSession, table: str, schema: StructType) -> None:
         create_file(spark, f"{table}/_merges/{name}.placed")
 
 
-def publish_days(spark: SparkSession, rows: DataFrame, table: str, days: list[Row]) -> str:
+def was_published(spark: SparkSession, table: str, batch: str) -> bool:
+    """Whether ``table`` has taken a merge of this ``batch``, be it in place yet or not."""
+    return any(n.partition("-")[2] == f"{batch}.published" for n in file_names(spark, f"{table}/_merges"))
+
+
+def publish_days(spark: SparkSession, rows: DataFrame, table: str, days: list[Row], batch: str = "") -> str:
     """Write ``rows``, which may read ``table``, and make them all that is stored of their own days and of
     ``days``.  They are put in place by ``place_merges``.  Returns the folder written."""
-    name = uuid.uuid4().hex[:12]
+    name = f"{uuid.uuid4().hex[:12]}-{batch}" if batch else uuid.uuid4().hex[:12]
     folder = f"{table}/_merges/{name}"
     write_full(rows, folder)
     written = spark.read.schema(rows.schema).parquet(folder).select(*PARTITION_COLUMNS).distinct().collect()
@@ -76,9 +81,19 @@ def publish_days(spark: SparkSession, rows: DataFrame, table: str, days: list[Ro
     return folder
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, table: str, days: list[Row]) -> None:
+def replace_days(spark: SparkSession, rows: DataFrame, table: str, days: list[Row], batch: str = "") -> None:
     """``publish_days`` and put them in place.  Merges that stopped must have been placed before ``rows``
     was made from the table."""
-    folder = publish_days(spark, rows, table, days)
+    folder = publish_days(spark, rows, table, days, batch)
     place_merges(spark, table, rows.schema)
     remove_own_folder(spark, folder)
+
+
+def replace_table(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Make ``rows`` all that ``table`` holds.  Readers see its old rows until the new ones are complete."""
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        write_full(rows, table)
+        return
+    place_merges(spark, table, rows.schema)
+    days = stored_rows(spark, table, rows.schema).select(*PARTITION_COLUMNS).distinct().collect()
+    replace_days(spark, rows, table, days)

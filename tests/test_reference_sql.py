@@ -2,11 +2,11 @@
 
 import pytest
 
-from kicksnap.plans import listing_queries, price_queries, size_queries, stock_queries, table_queries
+from kicksnap.plans import assortment_queries, listing_queries, price_queries, publishing, size_queries, stock_queries, table_queries
 from kicksnap.plans.oracles import reference_sql
 from tests.compare import assert_same
 
-MODULES = (listing_queries, size_queries, table_queries, price_queries, stock_queries)
+MODULES = (listing_queries, size_queries, table_queries, price_queries, stock_queries, assortment_queries, publishing)
 
 
 def query_function(name):
