@@ -41,7 +41,7 @@ def graph_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of sources weighted 5, 2, 1 takes of each document."""
-    return source_mix.mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+    return source_mix.mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "output_shards")
 
 
 def ngram_components(spark: SparkSession, folder: str) -> DataFrame:

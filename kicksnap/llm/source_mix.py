@@ -74,31 +74,33 @@ def draw_slots(sources: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_PASSES, block: int = BLOCK) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted.
+    """How many words the mix takes of each document, repeats counted, and which output shards get them.
 
     Needs columns doc_id, text and source; others are ignored.  A null text has no words, a null
     source is a source of its own, rows that repeat are separate documents, and an empty table gives
     an empty result.  The same table always gives the same mix.
 
-    Returns doc_id, version (a hash of the text), source, size, source_size, target and taken.
+    Returns doc_id, version (a hash of the text), source, size, source_size, target, taken and
+    output_shards, a list of (output_shard, words) in order whose words add up to ``taken``.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), "source", size.alias("size")), "mix-sizes")
     sources = stored(source_targets(sized, weights, passes), "mix-sources")
-    blocks = draw_slots(sources, block).groupBy("source_no", "block").agg(
-        F.count_if(F.col("words") == F.col("length")).alias("times"),
-        F.max(F.when(F.col("words") < F.col("length"), F.col("words"))).alias("head"))
+    slots = draw_slots(sources, block).select("source_no", "block", "output_shard", "words")
     known = sized.join(sources, same(sized, sources, ["source"])).drop(sources["source"])
-    known = known.withColumn("taken", F.lit(0).cast("long"))
     filled = running_total(known.where("size > 0"), ["source_no"], ["doc_id", "version"], "size", "start")
     pieces = filled.withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
     pieces = pieces.withColumns({
         "from": F.greatest(F.col("start") - F.col("block") * block, F.lit(0)),
         "to": F.least(F.col("start") + F.col("size") - F.col("block") * block, F.lit(block))})
-    part = F.col("times") * (F.col("to") - F.col("from")) + F.greatest(F.least("to", "head") - F.col("from"), F.lit(0)) * F.when(F.col("head") > 0, 1).otherwise(0)
+    # a slot takes the first words of its block, nearly always all of them
+    part = F.when(F.col("words").isNull(), 0).otherwise(F.greatest(F.least("to", "words") - F.col("from"), F.lit(0)))
     row = ["doc_id", "version", "source", "size", "source_size", "target"]
-    taken = pieces.join(blocks, ["source_no", "block"], "left").groupBy(*row, "start").agg(F.coalesce(F.sum(part), F.lit(0)).cast("long").alias("taken"))
-    return taken.select(*row, "taken").union(known.where("size = 0").select(*row, "taken"))
+    shares = pieces.join(slots, ["source_no", "block"], "left").groupBy(*row, "start", "output_shard").agg(F.sum(part).alias("words"))
+    share = F.when(F.col("words") > 0, F.struct("output_shard", "words"))
+    taken = shares.groupBy(*row, "start").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(share)).alias("output_shards"))
+    nothing = F.array().cast(taken.schema["output_shards"].dataType)
+    return taken.select(*row, "taken", "output_shards").union(known.where("size = 0").select(*row, F.lit(0).cast("long"), nothing))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_PASSES) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from kicksnap.llm import source_mix
 from kicksnap.llm.source_mix import draw_slots, mix_sources, mixed_documents, source_targets
 
 SCHEMA = "doc_id long, text string, source string, size string, start string"
@@ -64,6 +65,23 @@ def test_slots_take_every_block_once_a_pass(spark):
         assert sum(r.words for r in own) == round(s.target)
 
 
+def test_output_shards_get_what_was_drawn(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_BLOCKS", 40)
+    docs = made_up(spark, 20)
+    rows = mix_sources(docs).collect()
+    got = defaultdict(int)
+    for r in rows:
+        assert r.taken == sum(s.words for s in r.output_shards)
+        for s in r.output_shards:
+            assert s.words > 0
+            got[r.source, s.output_shard] += s.words
+    sources = source_targets(docs.selectExpr("source", "cast(coalesce(regexp_count(text, '[^ \t\n]+'), 0) as long) as size"))
+    name, drawn = {s.source_no: s.source for s in sources.collect()}, defaultdict(int)
+    for s in draw_slots(sources).collect():
+        drawn[name[s.source_no], s.output_shard] += s.words
+    assert got == drawn and len({shard for _, shard in got}) > 5
+
+
 def test_mixed_documents_follow_the_targets(spark):
     docs = made_up(spark, 20)
     out = mixed_documents(docs)
