@@ -12,6 +12,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from kicksnap.llm.work import running_total, stored
 LENGTH = 2048
 MOST_WORDS = 1 << 20
 """Distinct words whose ids a Python worker remembers before it starts anew."""
+TOGETHER = 500
+"""Words that are encoded as one text."""
 PIECE = ["doc_id", "version", "piece", "start", "length", "ids_crc32"]
 
 
@@ -43,10 +46,14 @@ class WordIds:
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = [e.ids for e in self.encoder.encode_batch(words, add_special_tokens=False)]
-        place = np.arange(len(ids)) + len(self.starts) - 1
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, *(np.asarray(i, np.uint32) for i in ids)])
+        # many words make one text, as each text costs as much as some words; offsets tell whose a token is
+        encoded = self.encoder.encode_batch([" ".join(words[a : a + TOGETHER]) for a in range(0, len(words), TOGETHER)], add_special_tokens=False)
+        begin = np.cumsum([0, *(len(w) + 1 for w in words)])
+        tokens = [np.fromiter(chain.from_iterable(e.offsets), np.int64)[::2] + begin[i * TOGETHER] for i, e in enumerate(encoded)]
+        sizes = np.bincount(np.searchsorted(begin, np.concatenate(tokens), "right") - 1, minlength=len(words))
+        place = np.arange(len(words)) + len(self.starts) - 1
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, *(np.asarray(e.ids, np.uint32) for e in encoded)])
         at = np.searchsorted(self.known, hashes)
         self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place)
 
@@ -76,7 +83,10 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def word_ids(file: str) -> WordIds:
-    """One store of word ids for all tasks that a Python worker runs."""
+    """One store of word ids for all tasks that a Python worker runs.
+
+    Encoding stays in the task's own thread, as Spark runs a task on every core already."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordIds(file)
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kicksnap.llm.length_packing import best_fit_plan, pack_documents
+from kicksnap.llm.length_packing import WordIds, best_fit_plan, pack_documents
 
 
 def one_by_one(lengths, capacity):
@@ -72,3 +72,12 @@ def test_repeated_rows_and_empty_table(spark):
     assert len(rows) == 4 and len({r.sequence_id for r in rows}) == 1 and len({r.offset for r in rows}) == 4
     assert all(r.ids[-1] == 0 and len(r.ids) == r.length for r in rows)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_words_encoded_together_keep_their_own_ids():
+    """Odd words, made up: each gets the ids that it has alone."""
+    words = ["́b", " ", "ȩ́", "İx", "<|endoftext|>", "한", "'s", "‍", "x" * 3000, "a", "\U0001f468‍\U0001f469"] * 70
+    ids = WordIds(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    ids.learn(np.arange(len(words), dtype=np.uint64), words)
+    for i, word in enumerate(words):
+        assert ids.ids[ids.starts[i] : ids.starts[i + 1]].tolist() == ids.encoder.encode(word, add_special_tokens=False).ids
