@@ -12,10 +12,16 @@ from kicksnap.streaming.staging import run_stream_staging
 SCRAPE_FILES = "shoe_scrapes.parquet"
 
 
+def scrape_table(folder: str) -> str:
+    """The landing table as a pattern, as a stream reads a plain path only if it is a folder, and the
+    table may be one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{{{SCRAPE_FILES}}}"
+
+
 def stream_latest_scrapes(spark: SparkSession, folder: str) -> DataFrame:
     """Latest scrape per trimmed id and day, maintained by a streaming aggregation."""
     work = new_work_dir(spark, "stream_latest")
-    return run_latest_scrapes(spark, folder, f"{work}/out", f"{work}/checkpoint", file_glob=SCRAPE_FILES)
+    return run_latest_scrapes(spark, scrape_table(folder), f"{work}/out", f"{work}/checkpoint", file_glob="*")
 
 
 def stream_stage_listings(spark: SparkSession, folder: str) -> DataFrame:

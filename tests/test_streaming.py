@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from kicksnap.operators.dedup import latest_per_day
 from kicksnap.session import new_work_dir
 from kicksnap.sources.tables import ingest_raw_scrapes, table_path
@@ -99,3 +101,22 @@ def test_compacted_staging_stream_matches_batch_staging(spark, odd):
     keyed = "dwid IS NOT NULL"
     assert Counter(got.where(keyed).collect()) == Counter(want.where(keyed).collect())
     assert got.where("dwid IS NULL").count() == want.where("dwid IS NULL").count()
+
+
+def write_landing_table(spark, folder, in_parts):
+    """Two scrapes of one product-day as ``shoe_scrapes.parquet``, a folder of files or a single file."""
+    from tests.rows import scrape, scrapes_df
+
+    rows = scrapes_df(spark, [scrape("A1", "2024-01-01 10:00:00", price=10.0), scrape("A1", "2024-01-01 12:00:00", price=11.0)])
+    if in_parts:
+        rows.repartition(2).write.parquet(f"{folder}/shoe_scrapes.parquet")
+    else:
+        rows.toPandas().to_parquet(f"{folder}/shoe_scrapes.parquet", coerce_timestamps="us")
+
+
+@pytest.mark.parametrize("in_parts", [True, False])
+def test_latest_scrapes_of_a_table_in_one_or_many_files(spark, tmp_path, in_parts):
+    from kicksnap.plans.stream_queries import stream_latest_scrapes
+
+    write_landing_table(spark, tmp_path, in_parts)
+    assert [(r["id"], r["price_sale"]) for r in stream_latest_scrapes(spark, str(tmp_path)).collect()] == [("A1", 11.0)]
