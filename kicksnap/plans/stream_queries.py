@@ -9,13 +9,11 @@ from kicksnap.session import new_work_dir
 from kicksnap.streaming.latest import run_latest_scrapes
 from kicksnap.streaming.staging import run_stream_staging
 
-SCRAPE_FILES = "shoe_scrapes.parquet"
-
 
 def scrape_table(folder: str) -> str:
     """The landing table as a pattern, as a stream reads a plain path only if it is a folder, and the
     table may be one file or a folder of files."""
-    return f"{folder.rstrip('/')}/{{{SCRAPE_FILES}}}"
+    return f"{folder.rstrip('/')}/{{shoe_scrapes.parquet}}"
 
 
 def stream_latest_scrapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,5 +25,5 @@ def stream_latest_scrapes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stage_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Staging kept current from the scrape stream."""
     work = new_work_dir(spark, "stream_staging")
-    return run_stream_staging(spark, folder, chart(spark, folder), f"{work}/out", f"{work}/checkpoint",
-                              file_glob=SCRAPE_FILES)
+    return run_stream_staging(spark, scrape_table(folder), chart(spark, folder), f"{work}/out", f"{work}/checkpoint",
+                              file_glob="*")

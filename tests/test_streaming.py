@@ -120,3 +120,13 @@ def test_latest_scrapes_of_a_table_in_one_or_many_files(spark, tmp_path, in_part
 
     write_landing_table(spark, tmp_path, in_parts)
     assert [(r["id"], r["price_sale"]) for r in stream_latest_scrapes(spark, str(tmp_path)).collect()] == [("A1", 11.0)]
+
+
+@pytest.mark.parametrize("in_parts", [True, False])
+def test_staging_of_a_table_in_one_or_many_files(spark, tmp_path, in_parts):
+    from kicksnap.plans.stream_queries import stream_stage_listings
+    from kicksnap.schemas import CHART_SCHEMA
+
+    write_landing_table(spark, tmp_path, in_parts)
+    spark.createDataFrame([("men", "9.0", 8.5, 42.5, None)], CHART_SCHEMA).write.parquet(f"{tmp_path}/size_chart.parquet")
+    assert [(r["id"], r["price_sale"]) for r in stream_stage_listings(spark, str(tmp_path)).collect()] == [("A1", 11.0)]
