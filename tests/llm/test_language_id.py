@@ -92,3 +92,29 @@ def test_null_texts_take_no_places_among_learned_rows(spark):
     rows += [(6000 + i, "abc def " * 9, "yy") for i in range(15)]
     out = L.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20).where("doc_id >= 5000")
     assert {(r.lang, r.lang_pred) for r in out.collect()} == {("xx", "xx"), ("yy", "yy")}
+
+
+def test_every_labelled_text_teaches(spark):
+    """Texts made up for the test: one of 2,000 holds a word that no other has."""
+    rows = [(i, "the cat sat", "en") for i in range(2000)] + [(2000, "x" * 70_000 + " zebra", "en"), (2001, None, "en"), (2002, "quux", None)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    gram = lambda text: int.from_bytes(text.encode())
+    known = L.fit_all(labelled).grams[L.ORDER].find(np.array([gram("zebra"), gram("he ca"), gram("\0quux")]))[1]
+    assert known.tolist() == [True, True, False]
+    small = L.fit_all(labelled, most=64)
+    assert small.grams[L.ORDER].find(np.array([gram("zebra"), gram("he ca")]))[1].tolist() == [False, True]
+    assert small.grams[0].bits[ord("z")] == L.fit_all(labelled).grams[0].bits[ord("z")]
+
+
+def test_limits_come_from_all_labelled_documents(spark):
+    """Made-up texts, some of them mostly noise, so that a part of them shows another range than all."""
+    draw = np.random.default_rng(5)
+    noise = lambda: "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 40))
+    rows = [(i, "the cat sat on the mat " * 3 + (noise() if i % 60 == 0 else ""), "en") for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    shared = spark.sparkContext.broadcast(L.fit_all(spark.createDataFrame([(1, "the cat sat on the mat", "en")], labelled.schema)))
+    rates = np.array([r["_rate"] for r in L.measure(labelled, shared).collect()])
+    middle = np.median(rates)
+    want = max(L.ALWAYS_FITS, middle + 2 * np.quantile(rates - middle, 0.99))
+    assert want > L.ALWAYS_FITS
+    assert L.highest_rates(labelled, shared) == [pytest.approx(want, abs=0.02)]
