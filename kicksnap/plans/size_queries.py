convert_bare_number: choose labels by system after making them distinct

Symptom: convert_bare_number spent most of its CPU time on regular expressions, though it looks up only a few thousand distinct labels.
Evidence: Spark moved the filter on the size system below the distinct step, so the label of each of 2.0 million size entries was analysed, with parts of that analysis repeated, instead of 3911 distinct labels.
Fix: Labels of other systems now yield no matches when the matches are exploded, which leaves no filter to move. convert_exact and convert_tolerance share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1238 -> 551 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 101 -> 42 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6517 -> 2153 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 166 -> 65 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1217 -> 546 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 103 -> 43 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -49,10 +49,15 @@ def convert_size_labels_as_written(spark: SparkSession, folder: str) -> DataFram
 
 
 def _matches(spark: SparkSession, folder: str, systems, rules: Rules = INTENDED) -> DataFrame:
+    """The chart rows ``m`` that each distinct label of ``systems`` matches; ``m`` is NULL when there is none.
+
+    Labels of other systems give no matches to explode.  As a filter, Spark would move that choice ahead
+    of the distinct labels and analyse the label of every size entry for it."""
     triples = S.analyse_labels(label_triples(spark, folder), "label", "brand", rules)
-    chosen = triples.where(F.col("a.system").isin(*systems))
-    with_chart = with_chart_lookup(chosen, chart(spark, folder), rules)
-    return with_chart.select("label", "brand", "grp", F.explode_outer(S.chart_matches("a", "lookup", rules)).alias("m"))
+    with_chart = with_chart_lookup(triples, chart(spark, folder), rules)
+    matches = S.chart_matches("a", "lookup", rules)
+    found = F.when(F.size(matches) > 0, matches).otherwise(F.array(F.lit(None)))
+    return with_chart.select("label", "brand", "grp", F.explode(F.when(F.col("a.system").isin(*systems), found)).alias("m"))
 
 
 def convert_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Physical-plan properties: broadcast chart, map-side top-1, pushed day filter, no Python."""
 
+import pytest
+
+from kicksnap.plans import size_queries
 from kicksnap.plans.listing_queries import scrapes
 from kicksnap.plans.size_queries import chart
 from kicksnap.plans.staging import stage_listings
@@ -95,3 +98,9 @@ def test_exploded_size_plan_reads_the_scrapes_once(spark, sf01):
     text = plan(attach_sizes_exploded(days, chart(spark, sf01)))
     assert "shoe_scrapes" not in text
     assert text.count("size-products-") >= 2
+
+
+@pytest.mark.parametrize("query", [size_queries.convert_exact, size_queries.convert_tolerance, size_queries.convert_bare_number])
+def test_labels_are_analysed_once_distinct(spark, sf01, query):
+    text = plan(query(spark, sf01))
+    assert not [line for line in text.splitlines() if "Filter" in line and "regexp_extract" in line]

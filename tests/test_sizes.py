@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from kicksnap.functions import sizes as S
 from kicksnap.operators.sizes import chart_rows, convert_triples
+from kicksnap.plans import size_queries
 from kicksnap.rules import AS_WRITTEN, INTENDED
+from kicksnap.schemas import CHART_SCHEMA
+from tests.rows import scrape, scrapes_df
 
 CHART = [
     ("men", "8.5", 8.0, 42.0, 26.1),
@@ -101,3 +104,21 @@ def test_inline_and_exploded_plans_agree(spark, request, which, rules):
     exploded = attach_sizes_exploded(days, ch, rules).select("dwid", "id", "sizes")
     key = lambda r: (r["dwid"] or "", r["id"] or "", r["sizes"])
     assert sorted(inline.collect(), key=key) == sorted(exploded.collect(), key=key)
+
+
+def test_matches_of_one_system(spark, tmp_path):
+    """Made-up entries: repeated, empty and unreadable labels, and sizes that no chart row matches."""
+    extra = '{"sizes":["18","18","99","27 CM","5 CM","EU 42","US 9","M","",null,{"size":""}]}'
+    rows = [scrape(extra=extra), scrape(extra=extra), scrape(gender="Women", extra='{"sizes":["18","27 CM"]}'), scrape(extra=None)]
+    chart = [("men", "8.5", 8.0, 42.0, 26.9), ("men", "9.0", 18.0, 42.5, 27.0), ("men", None, 18.0, 44.0, 27.1), ("men", "1", 1.0, 1.0, None)]
+    scrapes_df(spark, rows).write.parquet(f"{tmp_path}/shoe_scrapes.parquet")
+    spark.createDataFrame(chart, CHART_SCHEMA).write.parquet(f"{tmp_path}/size_chart.parquet")
+
+    def found(query):
+        return sorted(tuple(r)[:1] + tuple(r)[2:] for r in query(spark, str(tmp_path)).na.fill("-").collect())
+
+    assert found(size_queries.convert_bare_number) == [
+        ("18", "men", "-", "UK"), ("18", "men", "9.0", "UK"), ("18", "women", "-", "-"), ("99", "men", "-", "-")]
+    assert found(size_queries.convert_tolerance) == [
+        ("27 CM", "men", "-"), ("27 CM", "men", "8.5"), ("27 CM", "men", "9.0"), ("27 CM", "women", "-"), ("5 CM", "men", "-")]
+    assert found(size_queries.convert_exact) == [("EU 42", "men", "8.5")]
