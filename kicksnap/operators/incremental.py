@@ -32,7 +32,8 @@ def high_water_mark(target: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _partition_metadata_only(spark: SparkSession):
+def partition_metadata_only(spark: SparkSession):
+    """Let Spark answer distinct or greatest partition values from the partition listing alone."""
     key = "spark.sql.optimizer.metadataOnly"
     before = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
@@ -50,7 +51,7 @@ def mark_value(target: DataFrame) -> int:
     grow with the table.  That is exact because these jobs only write partitions that hold rows;
     a day folder holding nothing but empty files would count as a day.  A table whose date parts
     are ordinary columns is scanned as usual."""
-    with _partition_metadata_only(target.sparkSession):
+    with partition_metadata_only(target.sparkSession):
         return int(high_water_mark(target).first()["mark"])
 
 

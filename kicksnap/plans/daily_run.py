@@ -123,9 +123,13 @@ def merge_days(spark: SparkSession, source: DataFrame, path: str, read: Callable
         replace_days(spark, merged, path, days, batch)
 
 
-def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str, batch: str = "") -> None:
-    """Upsert fact rows on (id, dwid); a named ``batch`` only once, however often its merge is started."""
-    merge_days(spark, materialize(spark, source, "fact-source"), fact_path, read_fact, ["id", "dwid"], batch=batch)
+def merge_into_fact(spark: SparkSession, source: DataFrame, fact_path: str, batch: str = "", stored: bool = False) -> None:
+    """Upsert fact rows on (id, dwid); a named ``batch`` only once, however often its merge is started.
+
+    The merge reads ``source`` several times, so it is written first, unless it only picks columns of a
+    table that is ``stored`` already."""
+    source = source if stored else materialize(spark, source, "fact-source")
+    merge_days(spark, source, fact_path, read_fact, ["id", "dwid"], batch=batch)
 
 
 def bring_fact_up_to_date(spark: SparkSession, staging: DataFrame, fact_path: str,
@@ -156,7 +160,7 @@ def load_late_rows(spark: SparkSession, raw: DataFrame, chart: DataFrame, root:
         staging = read_staging(spark, paths.staging)
         late = materialize(spark, late_listings(raw, chart, staging, mark_value(staging), rules), "late-rows")
         writer.check()
-        merge_into_fact(spark, daily_fact(late, keys_unique=True), paths.fact)
+        merge_into_fact(spark, daily_fact(late, keys_unique=True), paths.fact, stored=True)
         append_rows(late.select(*STAGING_COLUMNS), paths.staging)
     return late
 

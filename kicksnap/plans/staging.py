@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kicksnap.functions.normalize import snapshot_key_parts
 from kicksnap.functions.variant import set_sizes
 from kicksnap.operators.dedup import date_rank_desc, keep_first, latest_per_day
 from kicksnap.operators.listing import filter_priced, with_attributes
@@ -49,9 +50,15 @@ def only_new_days(raw: DataFrame, mark: int | None) -> DataFrame:
     return raw.where(F.col("loaded_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def product_days(raw: DataFrame) -> DataFrame:
-    """Latest scrape per product-day with all derived attributes (no price filter)."""
-    return with_attributes(latest_per_day(raw))
+def product_days(raw: DataFrame, staging: DataFrame | None = None) -> DataFrame:
+    """Latest scrape per product-day with all derived attributes (no price filter).
+
+    Product-days that ``staging`` holds drop out before anything is derived.  They are matched by id and
+    day, by which the latest scrapes are already partitioned, so only staging's keys are shuffled."""
+    latest = latest_per_day(raw)
+    if staging is not None:
+        latest = latest.join(staging.select(*snapshot_key_parts("dwid")).distinct(), ["id", "day"], "left_anti")
+    return with_attributes(latest)
 
 
 def collapse_unkeyed(df: DataFrame) -> DataFrame:
@@ -90,12 +97,9 @@ def stage_listings(raw: DataFrame, chart: DataFrame, rules: Rules = INTENDED, ma
 
 
 def late_listings(raw: DataFrame, chart: DataFrame, staging: DataFrame, mark: int, rules: Rules = INTENDED) -> DataFrame:
-    """Staging rows, and their ``sizes``, of priced product-days up to ``mark`` that ``staging`` lacks.
-
-    Known product-days drop out before any size is converted."""
+    """Staging rows, and their ``sizes``, of priced product-days up to ``mark`` that ``staging`` lacks."""
     end = mark_to_start(mark)
     old = raw.where(F.lit(False) if end is None else F.col("loaded_at") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
-    days = filter_priced(product_days(old.where(has_key_parts(old))))
-    missing = days.join(staging.select("dwid").distinct(), "dwid", "left_anti")
+    missing = filter_priced(product_days(old.where(has_key_parts(old)), staging))
     rows = to_staging_columns(attach_sizes_inline(missing, chart, rules), keep=["sizes"])
     return rows.select(*STAGING_COLUMNS, "sizes")

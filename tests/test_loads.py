@@ -1,5 +1,6 @@
 """Loads that stop half-way, late rows, named tables and the reports on stored tables (rows are made up)."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,13 +9,14 @@ from kicksnap.operators.incremental import mark_value
 from kicksnap.plans.audit_queries import fact_staging_drift, key_profile, staging_drift
 from kicksnap.plans.daily_run import TablePaths, daily_run, load_late_rows, stage_new_days
 from kicksnap.plans.named_tables import FACT, build_tables
-from kicksnap.plans.staging import stage_listings
+from kicksnap.plans.staging import late_listings, stage_listings
 from kicksnap.plans.table_queries import facts, late_rows_dropped, staged
 from kicksnap.plans.table_queries import load_late_rows as late_rows_query
 from kicksnap.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS
-from kicksnap.session import new_work_dir
+from kicksnap.session import new_work_dir, shared_dir
 from kicksnap.sources.loads import start_load
-from kicksnap.sources.sinks import write_touched_partitions
+from kicksnap.sources.merges import merged_days
+from kicksnap.sources.sinks import write_full, write_touched_partitions
 from kicksnap.sources.tables import read_fact, read_staging
 from tests.rows import chart_df, scrape, scrapes_df
 
@@ -48,6 +50,35 @@ def test_new_day_replaces_a_stored_row_of_another_day(spark):
     assert sorted((r["dwid"], r["day"]) for r in read_staging(spark, path).collect()) == [("A20240103", 3), ("B20240102", 2)]
 
 
+def test_late_listings_are_matched_by_the_parts_of_stored_keys(spark):
+    """Made-up stored keys, some of them repeated, NULL or without a date at the end."""
+    raw = scrapes_df(spark, [scrape(i, f"{day} 09:00:00") for i in ("A", "A1", " B", "") for day in ("2024-01-01", "2024-01-02")])
+    keys = ["A20240101", "A20240101", "A120240102", "B20240102", " B20240101", "20240101", "A2024-1-2", "A20240230", "0240102", "", None]
+    staging = spark.createDataFrame([(key,) for key in keys], "dwid string")
+    late = late_listings(raw, chart_df(spark), staging, 20240131)
+    assert sorted(r.dwid for r in late.collect()) == ["20240102", "A120240101", "A20240102", "B20240101"]
+    # the product-days keep the partitioning of their latest scrapes
+    assert "hashpartitioning(dwid" not in late._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_rows_are_written_once_for_the_merge(spark):
+    chart, root, work = chart_df(spark), new_work_dir(spark, "test-late-once"), f"{shared_dir(spark)}/kicksnap"
+    stored = [scrape("A", "2024-01-01 10:00:00")]
+    daily_run(spark, scrapes_df(spark, stored), chart, root)
+    copies = lambda: [n for n in os.listdir(work.removeprefix("file:")) if n.startswith("fact-source")]
+    before = copies()
+    assert load_late_rows(spark, scrapes_df(spark, [*stored, scrape("B", "2024-01-01 09:00:00")]), chart, root).count() == 1
+    assert read_fact(spark, TablePaths(root).fact).count() == 2 and copies() == before
+
+
+def test_days_of_a_merge_come_from_its_folders(spark):
+    rows = spark.createDataFrame([("A", 2024, 1, 1), ("B", 2024, 1, 1), ("C", None, 1, None)], "id string, year int, month int, day int")
+    folder = new_work_dir(spark, "test-merge-days")
+    for part, days in ((rows, {(2024, 1, 1), (None, 1, None)}), (rows.limit(0), set())):
+        write_full(part, folder)
+        assert merged_days(spark.read.schema(rows.schema).parquet(folder)) == days
+
+
 def test_late_rows_are_added_once(spark):
     stored = [scrape("A", "2024-01-01 10:00:00"), scrape("A", "2024-01-03 10:00:00")]
     late = [scrape("B", "2024-01-01 09:00:00"), scrape("B", "2024-01-01 12:00:00", price=80.0), scrape("C", "2024-01-02 08:00:00"),
